@@ -23,12 +23,14 @@ from barlake.functions.parse import (
 from barlake.schema import BAR_COLUMNS, PRICE_COLUMNS, VALUE_COLUMNS
 
 
-def parse_feed_rows(feed: DataFrame) -> DataFrame:
+def parse_feed_rows(feed: DataFrame, keep_raw_date: bool = False) -> DataFrame:
     """Typed bar columns for every landed row (no row is dropped or merged).
 
-    Output: seq, fetched_at, symbol, then the canonical bar columns. ``ticker`` is
-    NULL for a blank symbol and ``date`` is NULL for text that is not a date.
+    Output: seq, fetched_at, symbol, then the canonical bar columns, then ``raw_date``
+    (the landed date text) when asked for. ``ticker`` is NULL for a blank symbol and
+    ``date`` is NULL for text that is not a date.
     """
+    raw = [F.col("date").alias("raw_date")] if keep_raw_date else []
     return feed.select(
         "seq",
         "fetched_at",
@@ -37,6 +39,7 @@ def parse_feed_rows(feed: DataFrame) -> DataFrame:
         *[parse_price_text(c).alias(c) for c in PRICE_COLUMNS],
         parse_volume_text("volume").alias("volume"),
         clean_ticker("symbol").alias("ticker"),
+        *raw,
     )
 
 

@@ -8,6 +8,7 @@ model fixes one, so partition inference or a stray file cannot change a type.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +41,16 @@ def read_stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``. Only a local-mode session without that
+    setting gets a fresh temporary folder of its own; a cluster must name one.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder")
-    return d
+    d = tempfile.mkdtemp(prefix="barlake-work-")
+    spark.sparkContext.setCheckpointDir(d)
+    return spark.sparkContext.getCheckpointDir() or d
