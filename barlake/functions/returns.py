@@ -27,15 +27,16 @@ def forward_log_return(p, q) -> Column:
     )
 
 
-def deadzone_label(ret, epsilon: float, fill: bool = False) -> Column:
+def deadzone_label(ret, epsilon, fill: bool = False) -> Column:
     """1 above +epsilon, 0 below -epsilon, NULL inside the dead zone (bounds included).
 
     The 0 branch is tested first, so with a negative epsilon a return that satisfies
     both conditions is labelled 0. With ``fill`` every NULL label (dead zone, unknown
     return, or the last rows of a series whose future is unknown) becomes 0.
+    ``epsilon`` is a number or a column (a per-row dead zone).
     """
     r = nan_to_null(ret)
-    eps = F.lit(float(epsilon))
+    eps = epsilon if isinstance(epsilon, Column) else F.lit(float(epsilon))
     label = F.when(r < -eps, F.lit(0)).when(r > eps, F.lit(1)).cast("long")
     if fill:
         label = F.coalesce(label, F.lit(0).cast("long"))
