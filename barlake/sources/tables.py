@@ -54,3 +54,12 @@ def work_dir(spark: SparkSession) -> str:
     d = tempfile.mkdtemp(prefix="barlake-work-")
     spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d
+
+
+def feed_landing_path(base_dir: str) -> str:
+    """A path the file stream source can watch for the feed table of ``base_dir``.
+
+    The stream source wants a folder or a glob; the bracket makes the table's own
+    name a glob that matches it whether it is one file or a folder of files.
+    """
+    return posixpath.join(base_dir, "vendor_bars.parque[t]")

@@ -1,0 +1,73 @@
+"""Parquet tables that a stream keeps current by replacing whole partitions.
+
+Each micro-batch computes the new contents of the partitions it touches (for
+example one partition per ticker), stages them under the table's ``_staging``
+folder keyed by the batch id, and then replaces exactly those partitions with
+dynamic partition overwrite. Every merge a stream does here is idempotent, so a
+batch that is replayed after a failure -- whether or not its write had landed --
+leaves the same table; the stream's checkpoint makes sure no landed file is
+skipped or applied as a new batch twice.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class PartitionedTable:
+    """A Parquet table at ``path`` partitioned by one string column, with a fixed schema."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition_col = partition_col
+
+    def exists(self) -> bool:
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return fs.exists(p)
+
+    def read(self) -> DataFrame:
+        """The whole table with its fixed schema; an absent table reads as empty."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+
+    def touched(self, keys: DataFrame) -> DataFrame:
+        """Rows of the partitions whose key appears in ``keys`` (a one-column frame).
+
+        A semi-join on the partition column, so Spark prunes the other partitions
+        at run time instead of reading the whole table.
+        """
+        k = keys.select(F.col(self.partition_col)).distinct()
+        return self.read().join(k, self.partition_col, "left_semi")
+
+    def replace_partitions(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Replace every partition present in ``rows`` with those rows; others stay as they are.
+
+        The rows are staged first because they are usually computed from the
+        partitions being replaced. Returns the staged rows, read back.
+        """
+        stage = posixpath.join(self.path, "_staging", f"batch-{batch_id}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(stage)
+        staged = self.spark.read.schema(self.schema).parquet(stage)
+        (
+            staged.repartition(self.partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition_col)
+            .parquet(self.path)
+        )
+        return staged
+
+    def drop_stage(self, batch_id: int) -> None:
+        """Remove the staging folder this table wrote for ``batch_id``."""
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(posixpath.join(self.path, "_staging", f"batch-{batch_id}"))
+        p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, True)
