@@ -17,7 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Bucket index given to rows whose order column is NULL; they sort after all others.
 NULL_BUCKET = 1 << 62
@@ -26,7 +29,7 @@ NULL_BUCKET = 1 << 62
 def time_bucket(col, seconds: int) -> Column:
     """Monotone bucket of a TIMESTAMP_NTZ (or DATE) column in steps of ``seconds``; NULL last."""
     c = F.col(col) if isinstance(col, str) else col
-    secs = F.timestamp_diff("SECOND", _EPOCH_NTZ, c.cast("timestamp_ntz"))
+    secs = F.timestamp_diff("SECOND", _epoch_ntz(), c.cast("timestamp_ntz"))
     return F.coalesce(F.floor(secs / F.lit(seconds)).cast("long"), F.lit(NULL_BUCKET))
 
 
