@@ -59,3 +59,87 @@ def universe_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.universe_coverage(
         _experiments(spark, base_dir), read_table(spark, base_dir, "store_files"), read_stored_bars(spark, base_dir)
     ).withColumn("experiment_id", F.col("experiment_id").cast("long"))
+
+
+# Reference SQL (DuckDB dialect) for the experiment jobs, used by the tests as independent checks.
+
+# Repaired bars of each experiment's tickers from its start, labelled with the experiment's
+# price column, horizon and dead zone, with the experiment's split dates alongside.
+LABELLED_EXPERIMENTS_SQL = """
+WITH u AS (
+  SELECT DISTINCT e.experiment_id, upper(trim(t.x)) AS ticker, e.start_date, e.train_end, e.val_end,
+         e.horizon_days, e.epsilon, e.price_col
+  FROM experiments e, unnest(e.universe) AS t(x)
+  WHERE t.x IS NOT NULL
+), kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, date ORDER BY row_pos DESC) AS k
+    FROM stored_bars WHERE date IS NOT NULL) d
+  WHERE k = 1
+), s AS (
+  SELECT u.experiment_id, u.ticker, r.date, u.horizon_days, u.epsilon, u.train_end, u.val_end,
+         CASE u.price_col WHEN 'open' THEN r.open WHEN 'high' THEN r.high WHEN 'low' THEN r.low
+                          WHEN 'close' THEN r.close WHEN 'adj_close' THEN r.adj_close END AS price
+  FROM u JOIN kept r ON r.file_name = u.ticker || '.parquet'
+  WHERE CAST(r.date AS DATE) >= u.start_date
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY experiment_id, ticker ORDER BY date) AS rn FROM s
+), j AS (
+  SELECT a.*, CASE WHEN isnan(a.price) THEN NULL ELSE a.price END AS p,
+         CASE WHEN isnan(b.price) THEN NULL ELSE b.price END AS q
+  FROM n a LEFT JOIN n b
+    ON a.experiment_id = b.experiment_id AND a.ticker = b.ticker AND b.rn = a.rn + a.horizon_days
+), r AS (
+  SELECT *, CASE WHEN p IS NULL OR q IS NULL THEN NULL
+                 WHEN p = 0 THEN CASE WHEN q > 0 THEN CAST('inf' AS DOUBLE) END
+                 WHEN q = 0 THEN CAST('-inf' AS DOUBLE)
+                 WHEN q / p < 0 THEN NULL
+                 ELSE ln(q / p) END AS logret
+  FROM j
+)
+SELECT CAST(experiment_id AS BIGINT) AS experiment_id, ticker, date, price, logret,
+       CAST(CASE WHEN logret < -epsilon THEN 0 WHEN logret > epsilon THEN 1 END AS BIGINT) AS label,
+       train_end, val_end
+FROM r
+"""
+
+# experiment_labels: the labelled series without the split dates.
+EXPERIMENT_LABELS_SQL = f"""
+SELECT experiment_id, ticker, date, price, logret, label FROM ({LABELLED_EXPERIMENTS_SQL}) l
+"""
+
+# chrono_split: the labelled bars with their split by calendar date.
+CHRONO_SPLIT_SQL = f"""
+SELECT experiment_id, ticker, date,
+       CASE WHEN CAST(date AS DATE) <= train_end THEN 'train'
+            WHEN CAST(date AS DATE) <= val_end THEN 'val' ELSE 'test' END AS split,
+       label
+FROM ({LABELLED_EXPERIMENTS_SQL}) l
+"""
+
+# label_balance_by_split: rows per experiment, split and label, with their share of the split.
+LABEL_BALANCE_BY_SPLIT_SQL = f"""
+SELECT experiment_id, split, label, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY experiment_id, split) AS share
+FROM ({CHRONO_SPLIT_SQL}) c
+GROUP BY experiment_id, split, label
+"""
+
+# universe_coverage: listed file and distinct dated bars from the start, per universe ticker.
+UNIVERSE_COVERAGE_SQL = """
+WITH u AS (
+  SELECT DISTINCT e.experiment_id, upper(trim(t.x)) AS ticker, e.start_date
+  FROM experiments e, unnest(e.universe) AS t(x)
+  WHERE t.x IS NOT NULL
+)
+SELECT CAST(u.experiment_id AS BIGINT) AS experiment_id, u.ticker,
+       EXISTS (SELECT 1 FROM store_files f WHERE f.file_name = u.ticker || '.parquet') AS has_file,
+       (SELECT count(DISTINCT b.date) FROM stored_bars b
+         WHERE b.file_name = u.ticker || '.parquet' AND b.date IS NOT NULL
+           AND CAST(b.date AS DATE) >= u.start_date) AS bars,
+       (SELECT min(b.date) FROM stored_bars b
+         WHERE b.file_name = u.ticker || '.parquet' AND CAST(b.date AS DATE) >= u.start_date) AS first_date,
+       (SELECT max(b.date) FROM stored_bars b
+         WHERE b.file_name = u.ticker || '.parquet' AND CAST(b.date AS DATE) >= u.start_date) AS last_date
+FROM u
+"""

@@ -90,3 +90,49 @@ def approx_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("_q")[2].alias("q95"),
         "abs_q50",
     )
+
+
+# Reference SQL for make_labels (DuckDB dialect), used by the tests as an independent check.
+MAKE_LABELS_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS p,
+         row_number() OVER (PARTITION BY ticker ORDER BY date ASC NULLS LAST, file_name, row_pos) AS rn
+  FROM stored_bars WHERE ticker IS NOT NULL
+), j AS (
+  SELECT a.*, b.p AS q FROM s a LEFT JOIN s b ON a.ticker = b.ticker AND b.rn = a.rn + 1
+), r AS (
+  SELECT *, CASE WHEN p IS NULL OR q IS NULL THEN NULL
+                 WHEN p = 0 THEN CASE WHEN q > 0 THEN CAST('inf' AS DOUBLE) END
+                 WHEN q = 0 THEN CAST('-inf' AS DOUBLE)
+                 WHEN q / p < 0 THEN NULL
+                 ELSE ln(q / p) END AS ret
+  FROM j
+)
+SELECT file_name, row_pos, date, open, high, low, close, adj_close, volume, ticker,
+       ret AS next_1d_logret,
+       CAST(CASE WHEN ret < -0.001 THEN 0 WHEN ret > 0.001 THEN 1 END AS BIGINT) AS label
+FROM r
+"""
+
+# Reference SQL for label_counts, over the same labelling.
+LABEL_COUNTS_SQL = f"""
+SELECT ticker, label, count(*) AS n FROM ({MAKE_LABELS_SQL}) t GROUP BY ticker, label
+"""
+
+# Reference SQL for forward_log_return: five rows ahead on the close.
+FORWARD_LOG_RETURN_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN isnan(close) THEN NULL ELSE close END AS p,
+         row_number() OVER (PARTITION BY ticker ORDER BY date ASC NULLS LAST, file_name, row_pos) AS rn
+  FROM stored_bars WHERE ticker IS NOT NULL
+), j AS (
+  SELECT a.*, b.p AS q FROM s a LEFT JOIN s b ON a.ticker = b.ticker AND b.rn = a.rn + 5
+)
+SELECT file_name, row_pos, ticker, date,
+       CASE WHEN p IS NULL OR q IS NULL THEN NULL
+            WHEN p = 0 THEN CASE WHEN q > 0 THEN CAST('inf' AS DOUBLE) END
+            WHEN q = 0 THEN CAST('-inf' AS DOUBLE)
+            WHEN q / p < 0 THEN NULL
+            ELSE ln(q / p) END AS next_5d_logret
+FROM j
+"""

@@ -56,3 +56,80 @@ def file_ticker_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listed bar file: rows, distinct dates, date range, size and writer."""
     return quality.store_inventory(read_stored_bars(spark, base_dir), read_table(spark, base_dir, "store_files"))
+
+
+# Reference SQL (DuckDB dialect) for the store jobs, used by the tests as independent checks.
+
+# dedup_keep_last: per file and date (NULL dates together) the row with the highest row_pos.
+DEDUP_KEEP_LAST_SQL = """
+SELECT file_name, row_pos, date, open, high, low, close, adj_close, volume, ticker
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name, date ORDER BY row_pos DESC) AS k FROM stored_bars) t
+WHERE k = 1
+"""
+
+# repair_bars: the kept rows renumbered from 0 by date, NULL date last.
+REPAIR_BARS_SQL = f"""
+SELECT file_name,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY date ASC NULLS LAST) - 1 AS BIGINT) AS row_pos,
+       date, open, high, low, close, adj_close, volume, ticker
+FROM ({DEDUP_KEEP_LAST_SQL}) kept
+"""
+
+# gap_list: neighbouring rows of a file at least 96 hours apart, both dated.
+GAP_LIST_SQL = """
+WITH s AS (
+  SELECT file_name, row_pos, date, lag(date) OVER (PARTITION BY file_name ORDER BY row_pos) AS prev_date
+  FROM stored_bars
+)
+SELECT file_name, row_pos, prev_date, date,
+       CAST(floor((epoch(date) - epoch(prev_date)) / 86400) AS BIGINT) AS gap_days
+FROM s
+WHERE prev_date IS NOT NULL AND date IS NOT NULL AND epoch(date) - epoch(prev_date) >= 96 * 3600
+"""
+
+# unsorted_rows: NULL dates, and dates below a dated predecessor.
+UNSORTED_ROWS_SQL = """
+WITH s AS (
+  SELECT file_name, row_pos, date, lag(date) OVER (PARTITION BY file_name ORDER BY row_pos) AS prev_date
+  FROM stored_bars
+)
+SELECT file_name, row_pos, date, prev_date,
+       CASE WHEN date IS NULL THEN 'null_date' ELSE 'backward' END AS reason
+FROM s
+WHERE date IS NULL OR (prev_date IS NOT NULL AND date < prev_date)
+"""
+
+# duplicate_dates_detail: dates held twice or more in a file, with copies and disagreement.
+DUPLICATE_DATES_DETAIL_SQL = """
+SELECT file_name, date, count(*) AS copies, min(row_pos) AS first_row_pos, max(row_pos) AS last_row_pos,
+       count(DISTINCT (open, high, low, close, adj_close, volume, ticker)) > 1 AS differ
+FROM stored_bars
+GROUP BY file_name, date
+HAVING count(*) > 1
+"""
+
+# negative_price_cells: every price cell below zero.
+NEGATIVE_PRICE_CELLS_SQL = """
+SELECT file_name, row_pos, "column", value, date FROM (
+  SELECT file_name, row_pos, date, 'open' AS "column", open AS value FROM stored_bars
+  UNION ALL SELECT file_name, row_pos, date, 'high', high FROM stored_bars
+  UNION ALL SELECT file_name, row_pos, date, 'low', low FROM stored_bars
+  UNION ALL SELECT file_name, row_pos, date, 'close', close FROM stored_bars
+  UNION ALL SELECT file_name, row_pos, date, 'adj_close', adj_close FROM stored_bars
+) c
+WHERE value < 0 AND NOT isnan(value)
+"""
+
+# file_ticker_mismatch: files whose ticker column disagrees with the ticker in the name.
+FILE_TICKER_MISMATCH_SQL = """
+WITH s AS (
+  SELECT *, regexp_replace(file_name, '\\.parquet$', '') AS name_ticker FROM stored_bars
+)
+SELECT file_name, name_ticker,
+       count(*) FILTER (WHERE ticker IS NULL OR ticker <> name_ticker) AS mismatched,
+       count(*) AS rows,
+       coalesce(list_sort(list_distinct(list(ticker) FILTER (WHERE ticker IS NOT NULL AND ticker <> name_ticker))), []) AS "values"
+FROM s
+GROUP BY file_name, name_ticker
+HAVING count(*) FILTER (WHERE ticker IS NULL OR ticker <> name_ticker) > 0
+"""
