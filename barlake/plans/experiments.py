@@ -61,7 +61,7 @@ def universe_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("experiment_id", F.col("experiment_id").cast("long"))
 
 
-# Reference SQL (DuckDB dialect) for the experiment jobs, used by the tests as independent checks.
+# The same questions as plain SQL (DuckDB dialect) for the experiment jobs, used by the tests as independent checks.
 
 # Repaired bars of each experiment's tickers from its start, labelled with the experiment's
 # price column, horizon and dead zone, with the experiment's split dates alongside.

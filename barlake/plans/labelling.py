@@ -92,7 +92,7 @@ def approx_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL for make_labels (DuckDB dialect), used by the tests as an independent check.
+# The same question as plain SQL, for make_labels (DuckDB dialect), used by the tests as an independent check.
 MAKE_LABELS_SQL = """
 WITH s AS (
   SELECT *, CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS p,
@@ -114,12 +114,12 @@ SELECT file_name, row_pos, date, open, high, low, close, adj_close, volume, tick
 FROM r
 """
 
-# Reference SQL for label_counts, over the same labelling.
+# The same question as plain SQL, for label_counts, over the same labelling.
 LABEL_COUNTS_SQL = f"""
 SELECT ticker, label, count(*) AS n FROM ({MAKE_LABELS_SQL}) t GROUP BY ticker, label
 """
 
-# Reference SQL for forward_log_return: five rows ahead on the close.
+# The same question as plain SQL, for forward_log_return: five rows ahead on the close.
 FORWARD_LOG_RETURN_SQL = """
 WITH s AS (
   SELECT *, CASE WHEN isnan(close) THEN NULL ELSE close END AS p,

@@ -58,7 +58,7 @@ def store_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.store_inventory(read_stored_bars(spark, base_dir), read_table(spark, base_dir, "store_files"))
 
 
-# Reference SQL (DuckDB dialect) for the store jobs, used by the tests as independent checks.
+# The same questions as plain SQL (DuckDB dialect) for the store jobs, used by the tests as independent checks.
 
 # dedup_keep_last: per file and date (NULL dates together) the row with the highest row_pos.
 DEDUP_KEEP_LAST_SQL = """
