@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.functions.parse import (
     clean_ticker,
@@ -43,13 +44,37 @@ def parse_feed_rows(feed: DataFrame, keep_raw_date: bool = False) -> DataFrame:
     )
 
 
+# Types whose aggregation buffers are fixed-width, so Spark can hash-aggregate them.
+_FIXED_WIDTH = (
+    T.BooleanType,
+    T.ByteType,
+    T.ShortType,
+    T.IntegerType,
+    T.LongType,
+    T.FloatType,
+    T.DoubleType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
+
+
 def latest_per_key(rows: DataFrame, key_cols: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
     """One row per key: the whole row with the highest ``order_col``.
 
-    NULL keys form one group each. Rows equal in ``order_col`` and all values are
-    copies and count once. Runs as ``max(struct(order, values...))`` per key, which
-    aggregates partially before the shuffle.
+    NULL keys form one group each. Rows equal in ``order_col`` must be copies.
+    When the order and value columns are all fixed-width, each value is taken with
+    ``max_by`` on the order column, which Spark runs as a hash aggregation with a
+    partial step before the shuffle. Otherwise the row is kept as
+    ``max(struct(order, values...))``, a sort-based aggregation that also combines
+    partially.
     """
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    if all(isinstance(types[c], _FIXED_WIDTH) for c in [order_col, *value_cols]):
+        agg = rows.groupBy(*key_cols).agg(
+            F.max(order_col).alias(order_col), *[F.max_by(c, order_col).alias(c) for c in value_cols]
+        )
+        return agg.select(*key_cols, order_col, *value_cols)
     best = F.max(F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in value_cols])).alias("_best")
     agg = rows.groupBy(*key_cols).agg(best)
     return agg.select(*key_cols, F.col("_best._o").alias(order_col), *[F.col("_best." + c).alias(c) for c in value_cols])
