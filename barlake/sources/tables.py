@@ -24,9 +24,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a few large row groups scans in a few tasks; text parsing
+    after it would then run on a few cores. Such a scan is spread round-robin over
+    the cores first. A scan of many files already has enough partitions and is
+    left as it is, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed vendor feed with its all-text schema, as landed."""
-    return spark.read.schema(FEED_TEXT_SCHEMA).parquet(table_path(base_dir, "vendor_bars"))
+    return spread_thin_scan(spark.read.schema(FEED_TEXT_SCHEMA).parquet(table_path(base_dir, "vendor_bars")))
 
 
 def read_wide(spark: SparkSession, base_dir: str) -> DataFrame:
