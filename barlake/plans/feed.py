@@ -74,3 +74,77 @@ def store_feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def vendor_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bars on which the long feed and the multi-symbol downloads disagree."""
     return feed_checks.vendor_source_agreement(feed_bars(spark, base_dir), wide_bars(spark, base_dir))
+
+
+# The same questions as plain SQL (DuckDB dialect), used by the tests as independent checks.
+
+# Every landed row typed: cleaned ticker (NULL when blank), parsed date, prices and volume.
+PARSED_FEED_SQL = r"""
+SELECT seq, date AS raw_date,
+       NULLIF(upper(regexp_replace(symbol,
+         '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$',
+         '', 'g')), '') AS ticker,
+       CASE WHEN regexp_matches(date, '^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?(?:Z|[+-]\d{2}:\d{2})?$')
+            THEN TRY_CAST(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                          coalesce(NULLIF(regexp_extract(date, '^\d{4}-\d{2}-\d{2}[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)', 1), ''), '00:00:00')
+                          AS TIMESTAMP) END AS date,
+       CASE WHEN regexp_matches(open, '^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$') AND isfinite(TRY_CAST(open AS DOUBLE)) THEN TRY_CAST(open AS DOUBLE) END AS open,
+       CASE WHEN regexp_matches(high, '^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$') AND isfinite(TRY_CAST(high AS DOUBLE)) THEN TRY_CAST(high AS DOUBLE) END AS high,
+       CASE WHEN regexp_matches(low, '^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$') AND isfinite(TRY_CAST(low AS DOUBLE)) THEN TRY_CAST(low AS DOUBLE) END AS low,
+       CASE WHEN regexp_matches(close, '^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$') AND isfinite(TRY_CAST(close AS DOUBLE)) THEN TRY_CAST(close AS DOUBLE) END AS close,
+       CASE WHEN regexp_matches(adj_close, '^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$') AND isfinite(TRY_CAST(adj_close AS DOUBLE)) THEN TRY_CAST(adj_close AS DOUBLE) END AS adj_close,
+       CASE WHEN regexp_matches(volume, '^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$')
+                 AND TRY_CAST(volume AS DECIMAL(38, 18)) = floor(TRY_CAST(volume AS DECIMAL(38, 18)))
+                 AND TRY_CAST(volume AS DECIMAL(38, 18)) BETWEEN -9223372036854775808 AND 9223372036854775807
+            THEN CAST(TRY_CAST(volume AS DECIMAL(38, 18)) AS BIGINT) END AS volume
+FROM vendor_bars
+"""
+
+# normalize_bars: per (ticker, date) the highest-seq landing, whole.
+NORMALIZE_BARS_SQL = f"""
+SELECT date, open, high, low, close, adj_close, volume, ticker, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY seq DESC) AS k
+  FROM ({PARSED_FEED_SQL}) p WHERE ticker IS NOT NULL) t
+WHERE k = 1
+"""
+
+# feed_quarantine: landed rows that cannot become sound bars, once per seq, with reasons.
+FEED_QUARANTINE_SQL = f"""
+SELECT DISTINCT seq, ticker, raw_date, reasons FROM (
+  SELECT seq, ticker, raw_date,
+         list_filter([
+           CASE WHEN ticker IS NULL THEN 'no_ticker' END,
+           CASE WHEN date IS NULL THEN 'bad_date' END,
+           CASE WHEN open < 0 OR high < 0 OR low < 0 OR close < 0 OR adj_close < 0 THEN 'negative_price' END,
+           CASE WHEN open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND adj_close IS NULL
+                     AND volume IS NULL THEN 'no_values' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM ({PARSED_FEED_SQL}) p) t
+WHERE len(reasons) > 0
+"""
+
+# feed_labels: the latest bars labelled per ticker by next-bar return of the adjusted close.
+FEED_LABELS_SQL = f"""
+WITH b AS (
+  SELECT *, CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS p,
+         row_number() OVER (PARTITION BY ticker ORDER BY date ASC NULLS LAST) AS rn
+  FROM ({NORMALIZE_BARS_SQL}) n
+), j AS (
+  SELECT a.*, c.p AS q FROM b a LEFT JOIN b c ON a.ticker = c.ticker AND c.rn = a.rn + 1
+), r AS (
+  SELECT *, CASE WHEN p IS NULL OR q IS NULL THEN NULL
+                 WHEN p = 0 THEN CASE WHEN q > 0 THEN CAST('inf' AS DOUBLE) END
+                 WHEN q = 0 THEN CAST('-inf' AS DOUBLE)
+                 WHEN q / p < 0 THEN NULL
+                 ELSE ln(q / p) END AS ret
+  FROM j
+)
+SELECT date, open, high, low, close, adj_close, volume, ticker, seq, ret AS next_1d_logret,
+       CAST(CASE WHEN ret < -0.001 THEN 0 WHEN ret > 0.001 THEN 1 END AS BIGINT) AS label
+FROM r
+"""
+
+# Label counts per ticker over feed_labels.
+FEED_LABEL_COUNTS_SQL = f"""
+SELECT ticker, label, count(*) AS n FROM ({FEED_LABELS_SQL}) l GROUP BY ticker, label
+"""
