@@ -80,7 +80,7 @@ def vendor_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Every landed row typed: cleaned ticker (NULL when blank), parsed date, prices and volume.
 PARSED_FEED_SQL = r"""
-SELECT seq, date AS raw_date,
+SELECT seq, fetched_at, date AS raw_date,
        NULLIF(upper(regexp_replace(symbol,
          '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$',
          '', 'g')), '') AS ticker,
@@ -148,3 +148,15 @@ FROM r
 FEED_LABEL_COUNTS_SQL = f"""
 SELECT ticker, label, count(*) AS n FROM ({FEED_LABELS_SQL}) l GROUP BY ticker, label
 """
+
+# late_arrivals: per ticker, deliveries and those landing a week or more after their bar date.
+LATE_ARRIVALS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT seq, ticker, date,
+         date_diff('day', CAST(date AS DATE), CAST(timezone('UTC', fetched_at) AS DATE)) AS lag
+  FROM ({PARSED_FEED_SQL}) f WHERE ticker IS NOT NULL AND date IS NOT NULL
+)
+SELECT ticker, count(DISTINCT seq) AS deliveries, count(DISTINCT seq) FILTER (WHERE lag >= 7) AS late,
+       max(lag) AS max_lag_days, min(date) AS first_bar, max(date) AS last_bar
+FROM p GROUP BY ticker
+"""

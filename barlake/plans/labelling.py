@@ -136,3 +136,33 @@ SELECT file_name, row_pos, ticker, date,
             ELSE ln(q / p) END AS next_5d_logret
 FROM j
 """
+
+
+# make_labels_filled: as make_labels with every NULL label set to 0.
+MAKE_LABELS_FILLED_SQL = f"""
+SELECT file_name, row_pos, date, open, high, low, close, adj_close, volume, ticker, next_1d_logret,
+       coalesce(label, 0) AS label
+FROM ({MAKE_LABELS_SQL}) l
+"""
+
+# make_labels_ungrouped: the whole store as one series, null tickers included.
+MAKE_LABELS_UNGROUPED_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS p,
+         row_number() OVER (ORDER BY date ASC NULLS LAST, file_name, row_pos) AS rn
+  FROM stored_bars
+), j AS (
+  SELECT a.*, b.p AS q FROM s a LEFT JOIN s b ON b.rn = a.rn + 1
+), r AS (
+  SELECT *, CASE WHEN p IS NULL OR q IS NULL THEN NULL
+                 WHEN p = 0 THEN CASE WHEN q > 0 THEN CAST('inf' AS DOUBLE) END
+                 WHEN q = 0 THEN CAST('-inf' AS DOUBLE)
+                 WHEN q / p < 0 THEN NULL
+                 ELSE ln(q / p) END AS ret
+  FROM j
+)
+SELECT file_name, row_pos, date, open, high, low, close, adj_close, volume, ticker,
+       ret AS next_1d_logret,
+       CAST(CASE WHEN ret < -0.001 THEN 0 WHEN ret > 0.001 THEN 1 END AS BIGINT) AS label
+FROM r
+"""
