@@ -133,3 +133,13 @@ FROM s
 GROUP BY file_name, name_ticker
 HAVING count(*) FILTER (WHERE ticker IS NULL OR ticker <> name_ticker) > 0
 """
+
+# store_inventory: per listed bar file, rows, distinct dates, date range and listing facts.
+STORE_INVENTORY_SQL = """
+SELECT f.file_name, coalesce(b.n, 0) AS rows, coalesce(b.d, 0) AS distinct_dates, b.first_date, b.last_date,
+       f.size_bytes, f.modified_at, f.writer
+FROM store_files f
+LEFT JOIN (SELECT file_name, count(*) AS n, count(DISTINCT date) AS d, min(date) AS first_date, max(date) AS last_date
+           FROM stored_bars GROUP BY file_name) b ON b.file_name = f.file_name
+WHERE f.file_name LIKE '%.parquet'
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 
+import datetime as dt
+
 import duckdb
 
 
@@ -20,6 +22,9 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        # Instants are compared as UTC wall time, the session time zone of the tests.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
