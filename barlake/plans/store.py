@@ -144,61 +144,76 @@ LEFT JOIN (SELECT file_name, count(*) AS n, count(DISTINCT date) AS d, min(date)
 WHERE f.file_name LIKE '%.parquet'
 """
 
-# quality_report: the ten metrics per listed bar file, on its rows as stored.
-QUALITY_REPORT_SQL = """
-WITH s AS (
-  SELECT *, lag(date) OVER (PARTITION BY file_name ORDER BY row_pos) AS prev_date FROM stored_bars
-), m AS (
-  SELECT file_name, count(*) AS row_count,
-         count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS na_open,
-         count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS na_high,
-         count(*) FILTER (WHERE low IS NULL OR isnan(low)) AS na_low,
-         count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS na_close,
-         count(*) FILTER (WHERE adj_close IS NULL OR isnan(adj_close)) AS na_adj_close,
-         count(*) FILTER (WHERE volume IS NULL) AS na_volume,
-         count(*) FILTER (WHERE open = 0) AS zero_open,
-         count(*) FILTER (WHERE high = 0) AS zero_high,
-         count(*) FILTER (WHERE low = 0) AS zero_low,
-         count(*) FILTER (WHERE close = 0) AS zero_close,
-         count(*) FILTER (WHERE adj_close = 0) AS zero_adj_close,
-         count(*) FILTER (WHERE volume <> 0) AS nonzero_volume,
-         count(*) - count(DISTINCT date) - CASE WHEN count(*) FILTER (WHERE date IS NULL) > 0 THEN 1 ELSE 0 END
-           AS duplicate_dates,
-         count(*) FILTER (WHERE date IS NULL OR (prev_date IS NOT NULL AND date < prev_date)) = 0 AS sorted,
-         count(*) FILTER (WHERE open < 0) + count(*) FILTER (WHERE high < 0) + count(*) FILTER (WHERE low < 0)
-           + count(*) FILTER (WHERE close < 0) + count(*) FILTER (WHERE adj_close < 0) AS negative_prices,
-         count(*) FILTER (WHERE volume IS NULL OR volume = 0) AS zero_volume_days,
-         count(*) FILTER (WHERE prev_date IS NOT NULL AND date IS NOT NULL
-                          AND epoch(date) - epoch(prev_date) >= 96 * 3600) AS gaps_gt3_days
-  FROM s GROUP BY file_name
-), z AS (
-  SELECT f.file_name, coalesce(m.row_count, 0) AS n,
-         coalesce(na_open, 0) AS na_open, coalesce(na_high, 0) AS na_high, coalesce(na_low, 0) AS na_low,
-         coalesce(na_close, 0) AS na_close, coalesce(na_adj_close, 0) AS na_adj_close,
-         coalesce(na_volume, 0) AS na_volume, m.*
-  FROM store_files f LEFT JOIN m ON m.file_name = f.file_name
-  WHERE f.file_name LIKE '%.parquet'
+# Per-file metric counts over a relation of store rows (``{rows}``), in stored order.
+_FILE_METRICS_SQL = """
+SELECT file_name, count(*) AS row_count,
+       count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS na_open,
+       count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS na_high,
+       count(*) FILTER (WHERE low IS NULL OR isnan(low)) AS na_low,
+       count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS na_close,
+       count(*) FILTER (WHERE adj_close IS NULL OR isnan(adj_close)) AS na_adj_close,
+       count(*) FILTER (WHERE volume IS NULL) AS na_volume,
+       count(*) FILTER (WHERE open = 0) AS zero_open,
+       count(*) FILTER (WHERE high = 0) AS zero_high,
+       count(*) FILTER (WHERE low = 0) AS zero_low,
+       count(*) FILTER (WHERE close = 0) AS zero_close,
+       count(*) FILTER (WHERE adj_close = 0) AS zero_adj_close,
+       count(*) FILTER (WHERE volume <> 0) AS nonzero_volume,
+       count(*) - count(DISTINCT date) - CASE WHEN count(*) FILTER (WHERE date IS NULL) > 0 THEN 1 ELSE 0 END
+         AS duplicate_dates,
+       count(*) FILTER (WHERE date IS NULL OR (prev_date IS NOT NULL AND date < prev_date)) = 0 AS sorted,
+       count(*) FILTER (WHERE open < 0) + count(*) FILTER (WHERE high < 0) + count(*) FILTER (WHERE low < 0)
+         + count(*) FILTER (WHERE close < 0) + count(*) FILTER (WHERE adj_close < 0) AS negative_prices,
+       count(*) FILTER (WHERE volume IS NULL OR volume = 0) AS zero_volume_days,
+       count(*) FILTER (WHERE prev_date IS NOT NULL AND date IS NOT NULL
+                        AND epoch(date) - epoch(prev_date) >= 96 * 3600) AS gaps_gt3_days
+FROM (SELECT *, lag(date) OVER (PARTITION BY file_name ORDER BY row_pos) AS prev_date FROM ({rows}) r) s
+GROUP BY file_name
+"""
+
+# Report rows for the names in ``{names}`` (with file_name) joined to metrics ``{metrics}`` on
+# ``{on}``; ``{guard}`` says when a row gets metrics at all, ``{lead}`` its leading columns.
+_REPORT_SQL = """
+WITH z AS (
+  SELECT nm.*, coalesce(m.row_count, 0) AS n,
+         coalesce(m.na_open, 0) AS v_open, coalesce(m.na_high, 0) AS v_high, coalesce(m.na_low, 0) AS v_low,
+         coalesce(m.na_close, 0) AS v_close, coalesce(m.na_adj_close, 0) AS v_adj_close,
+         coalesce(m.na_volume, 0) AS v_volume,
+         m.zero_open, m.zero_high, m.zero_low, m.zero_close, m.zero_adj_close, m.nonzero_volume,
+         m.duplicate_dates, m.sorted, m.negative_prices, m.zero_volume_days, m.gaps_gt3_days
+  FROM ({names}) nm LEFT JOIN ({metrics}) m ON {on}
 )
-SELECT file_name AS ticker_file, CAST(n AS BIGINT) AS row_count, true AS col_ok,
-       na_open + na_high + na_low + na_close + na_adj_close + na_volume > 0 AS na_any,
-       MAP {'open': na_open, 'high': na_high, 'low': na_low, 'close': na_close,
-            'adj_close': na_adj_close, 'volume': na_volume} AS na_breakdown,
-       list_filter([
-         CASE WHEN n = na_open OR n = zero_open OR n = 0 THEN 'open' END,
-         CASE WHEN n = na_high OR n = zero_high OR n = 0 THEN 'high' END,
-         CASE WHEN n = na_low OR n = zero_low OR n = 0 THEN 'low' END,
-         CASE WHEN n = na_close OR n = zero_close OR n = 0 THEN 'close' END,
-         CASE WHEN n = na_adj_close OR n = zero_adj_close OR n = 0 THEN 'adj_close' END,
+SELECT {lead},
+       CASE WHEN {guard} THEN CAST(n AS BIGINT) END AS row_count,
+       CASE WHEN {guard} THEN true END AS col_ok,
+       CASE WHEN {guard} THEN v_open + v_high + v_low + v_close + v_adj_close + v_volume > 0 END AS na_any,
+       CASE WHEN {guard} THEN MAP {{'open': v_open, 'high': v_high, 'low': v_low, 'close': v_close,
+                                   'adj_close': v_adj_close, 'volume': v_volume}} END AS na_breakdown,
+       CASE WHEN {guard} THEN list_filter([
+         CASE WHEN n = v_open OR n = zero_open OR n = 0 THEN 'open' END,
+         CASE WHEN n = v_high OR n = zero_high OR n = 0 THEN 'high' END,
+         CASE WHEN n = v_low OR n = zero_low OR n = 0 THEN 'low' END,
+         CASE WHEN n = v_close OR n = zero_close OR n = 0 THEN 'close' END,
+         CASE WHEN n = v_adj_close OR n = zero_adj_close OR n = 0 THEN 'adj_close' END,
          CASE WHEN coalesce(nonzero_volume, 0) = 0 THEN 'volume' END
-       ], lambda x: x IS NOT NULL) AS empty_columns,
-       CAST(coalesce(duplicate_dates, 0) AS BIGINT) AS duplicate_dates,
-       coalesce(sorted, true) AS sorted,
-       CAST(coalesce(negative_prices, 0) AS BIGINT) AS negative_prices,
-       CAST(coalesce(zero_volume_days, 0) AS BIGINT) AS zero_volume_days,
-       CAST(coalesce(gaps_gt3_days, 0) AS BIGINT) AS gaps_gt3_days
+       ], lambda x: x IS NOT NULL) END AS empty_columns,
+       CASE WHEN {guard} THEN CAST(coalesce(duplicate_dates, 0) AS BIGINT) END AS duplicate_dates,
+       CASE WHEN {guard} THEN coalesce(sorted, true) END AS sorted,
+       CASE WHEN {guard} THEN CAST(coalesce(negative_prices, 0) AS BIGINT) END AS negative_prices,
+       CASE WHEN {guard} THEN CAST(coalesce(zero_volume_days, 0) AS BIGINT) END AS zero_volume_days,
+       CASE WHEN {guard} THEN CAST(coalesce(gaps_gt3_days, 0) AS BIGINT) END AS gaps_gt3_days
 FROM z
 """
 
+# quality_report: the ten metrics per listed bar file, on its rows as stored.
+QUALITY_REPORT_SQL = _REPORT_SQL.format(
+    names="SELECT file_name FROM store_files WHERE file_name LIKE '%.parquet'",
+    metrics=_FILE_METRICS_SQL.format(rows="SELECT * FROM stored_bars"),
+    on="m.file_name = nm.file_name",
+    guard="true",
+    lead="file_name AS ticker_file",
+)
+
 # store_quality_rollup: one line counting files with each kind of problem.
 STORE_QUALITY_ROLLUP_SQL = f"""
 SELECT count(*) AS files, CAST(coalesce(sum(row_count), 0) AS BIGINT) AS rows,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.operators import quality, validation
+from barlake.plans import store as store_jobs
 from barlake.plans.bar_store import BarStore
 from barlake.plans.sinks import fresh_folder, write_parquet
 from barlake.sources.tables import read_stored_bars, read_table
@@ -148,3 +149,40 @@ def repair_write_back(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _store(spark, base_dir)
     run_validation(spark, store, _checks(spark, base_dir), _files(spark, base_dir), fresh_folder(spark, "reports"))
     return store.read()
+
+
+# The validation queries as plain SQL (DuckDB dialect), used by the tests as independent checks.
+
+# Each check run resolved to file names: every listed bar file, or its cleaned symbols.
+RESOLVED_REQUESTS_SQL = r"""
+SELECT c.check_id, f.file_name, c.fix FROM check_runs c
+JOIN store_files f ON c.symbols IS NULL AND f.file_name LIKE '%.parquet'
+UNION
+SELECT check_id, ticker || '.parquet', fix FROM (
+  SELECT c.check_id, c.fix, NULLIF(upper(regexp_replace(t.x,
+    '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$',
+    '', 'g')), '') AS ticker
+  FROM check_runs c, unnest(c.symbols) AS t(x)
+  WHERE c.symbols IS NOT NULL) u
+WHERE ticker IS NOT NULL
+"""
+
+# store_discover: resolved names, whether listed and whether the store holds rows for them.
+STORE_DISCOVER_SQL = f"""
+SELECT r.check_id, r.file_name,
+       r.file_name IN (SELECT file_name FROM store_files) AS "exists",
+       r.file_name IN (SELECT file_name FROM stored_bars) AS has_rows
+FROM ({RESOLVED_REQUESTS_SQL}) r
+"""
+
+# validate_store: metrics per request, on repaired rows when the request asks to fix.
+VALIDATE_STORE_SQL = store_jobs._REPORT_SQL.format(
+    names=f"""SELECT r.check_id, r.file_name, r.fix, r.file_name IN (SELECT file_name FROM store_files) AS "exists"
+              FROM ({RESOLVED_REQUESTS_SQL}) r""",
+    metrics=f"""SELECT *, false AS fixed FROM ({store_jobs._FILE_METRICS_SQL.format(rows='SELECT * FROM stored_bars')}) a
+                UNION ALL
+                SELECT *, true AS fixed FROM ({store_jobs._FILE_METRICS_SQL.format(rows=store_jobs.REPAIR_BARS_SQL)}) b""",
+    on="m.file_name = nm.file_name AND m.fixed = nm.fix",
+    guard='"exists"',
+    lead='check_id, file_name AS ticker_file, "exists"',
+)
