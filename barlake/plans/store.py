@@ -145,7 +145,7 @@ WHERE f.file_name LIKE '%.parquet'
 """
 
 # Per-file metric counts over a relation of store rows (``{rows}``), in stored order.
-_FILE_METRICS_SQL = """
+FILE_METRICS_SQL_TEMPLATE = """
 SELECT file_name, count(*) AS row_count,
        count(*) FILTER (WHERE open IS NULL OR isnan(open)) AS na_open,
        count(*) FILTER (WHERE high IS NULL OR isnan(high)) AS na_high,
@@ -173,7 +173,7 @@ GROUP BY file_name
 
 # Report rows for the names in ``{names}`` (with file_name) joined to metrics ``{metrics}`` on
 # ``{on}``; ``{guard}`` says when a row gets metrics at all, ``{lead}`` its leading columns.
-_REPORT_SQL = """
+REPORT_SQL_TEMPLATE = """
 WITH z AS (
   SELECT nm.*, coalesce(m.row_count, 0) AS n,
          coalesce(m.na_open, 0) AS v_open, coalesce(m.na_high, 0) AS v_high, coalesce(m.na_low, 0) AS v_low,
@@ -206,9 +206,9 @@ FROM z
 """
 
 # quality_report: the ten metrics per listed bar file, on its rows as stored.
-QUALITY_REPORT_SQL = _REPORT_SQL.format(
+QUALITY_REPORT_SQL = REPORT_SQL_TEMPLATE.format(
     names="SELECT file_name FROM store_files WHERE file_name LIKE '%.parquet'",
-    metrics=_FILE_METRICS_SQL.format(rows="SELECT * FROM stored_bars"),
+    metrics=FILE_METRICS_SQL_TEMPLATE.format(rows="SELECT * FROM stored_bars"),
     on="m.file_name = nm.file_name",
     guard="true",
     lead="file_name AS ticker_file",

@@ -176,12 +176,12 @@ FROM ({RESOLVED_REQUESTS_SQL}) r
 """
 
 # validate_store: metrics per request, on repaired rows when the request asks to fix.
-VALIDATE_STORE_SQL = store_jobs._REPORT_SQL.format(
+VALIDATE_STORE_SQL = store_jobs.REPORT_SQL_TEMPLATE.format(
     names=f"""SELECT r.check_id, r.file_name, r.fix, r.file_name IN (SELECT file_name FROM store_files) AS "exists"
               FROM ({RESOLVED_REQUESTS_SQL}) r""",
-    metrics=f"""SELECT *, false AS fixed FROM ({store_jobs._FILE_METRICS_SQL.format(rows='SELECT * FROM stored_bars')}) a
+    metrics=f"""SELECT *, false AS fixed FROM ({store_jobs.FILE_METRICS_SQL_TEMPLATE.format(rows='SELECT * FROM stored_bars')}) a
                 UNION ALL
-                SELECT *, true AS fixed FROM ({store_jobs._FILE_METRICS_SQL.format(rows=store_jobs.REPAIR_BARS_SQL)}) b""",
+                SELECT *, true AS fixed FROM ({store_jobs.FILE_METRICS_SQL_TEMPLATE.format(rows=store_jobs.REPAIR_BARS_SQL)}) b""",
     on="m.file_name = nm.file_name AND m.fixed = nm.fix",
     guard='"exists"',
     lead='check_id, file_name AS ticker_file, "exists"',
