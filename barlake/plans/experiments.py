@@ -68,7 +68,7 @@ def universe_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 LABELLED_EXPERIMENTS_SQL = """
 WITH u AS (
   SELECT DISTINCT e.experiment_id, upper(trim(t.x)) AS ticker, e.start_date, e.train_end, e.val_end,
-         e.horizon_days, e.epsilon, e.price_col
+         e.horizon_days, e.epsilon, e.price_col, e.lookback
   FROM experiments e, unnest(e.universe) AS t(x)
   WHERE t.x IS NOT NULL
 ), kept AS (
@@ -77,7 +77,7 @@ WITH u AS (
     FROM stored_bars WHERE date IS NOT NULL) d
   WHERE k = 1
 ), s AS (
-  SELECT u.experiment_id, u.ticker, r.date, u.horizon_days, u.epsilon, u.train_end, u.val_end,
+  SELECT u.experiment_id, u.ticker, r.date, u.horizon_days, u.epsilon, u.train_end, u.val_end, u.lookback,
          CASE u.price_col WHEN 'open' THEN r.open WHEN 'high' THEN r.high WHEN 'low' THEN r.low
                           WHEN 'close' THEN r.close WHEN 'adj_close' THEN r.adj_close END AS price
   FROM u JOIN kept r ON r.file_name = u.ticker || '.parquet'
@@ -99,7 +99,7 @@ WITH u AS (
 )
 SELECT CAST(experiment_id AS BIGINT) AS experiment_id, ticker, date, price, logret,
        CAST(CASE WHEN logret < -epsilon THEN 0 WHEN logret > epsilon THEN 1 END AS BIGINT) AS label,
-       train_end, val_end
+       train_end, val_end, lookback, rn
 FROM r
 """
 
@@ -143,3 +143,16 @@ SELECT CAST(u.experiment_id AS BIGINT) AS experiment_id, u.ticker,
          WHERE b.file_name = u.ticker || '.parquet' AND CAST(b.date AS DATE) >= u.start_date) AS last_date
 FROM u
 """
+
+# lookback_windows: the prices of the lookback rows ending at each labelled bar, oldest first.
+LOOKBACK_WINDOWS_SQL = f"""
+WITH l AS ({LABELLED_EXPERIMENTS_SQL})
+SELECT a.experiment_id, a.ticker, a.date,
+       CASE WHEN CAST(a.date AS DATE) <= a.train_end THEN 'train'
+            WHEN CAST(a.date AS DATE) <= a.val_end THEN 'val' ELSE 'test' END AS split,
+       list(b.price ORDER BY b.rn) AS "window", a.label
+FROM l a JOIN l b
+  ON a.experiment_id = b.experiment_id AND a.ticker = b.ticker AND b.rn BETWEEN a.rn - a.lookback + 1 AND a.rn
+WHERE a.label IS NOT NULL AND a.lookback >= 1 AND a.rn >= a.lookback
+GROUP BY a.experiment_id, a.ticker, a.date, a.train_end, a.val_end, a.label
+"""

@@ -81,6 +81,8 @@ def vendor_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 # Every landed row typed: cleaned ticker (NULL when blank), parsed date, prices and volume.
 PARSED_FEED_SQL = r"""
 SELECT seq, fetched_at, date AS raw_date,
+       open AS raw_open, high AS raw_high, low AS raw_low, close AS raw_close, adj_close AS raw_adj_close,
+       volume AS raw_volume,
        NULLIF(upper(regexp_replace(symbol,
          '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$',
          '', 'g')), '') AS ticker,

@@ -155,11 +155,11 @@ def repair_write_back(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Each check run resolved to file names: every listed bar file, or its cleaned symbols.
 RESOLVED_REQUESTS_SQL = r"""
-SELECT c.check_id, f.file_name, c.fix FROM check_runs c
+SELECT c.check_id, f.file_name, c.fix, c.write_back FROM check_runs c
 JOIN store_files f ON c.symbols IS NULL AND f.file_name LIKE '%.parquet'
 UNION
-SELECT check_id, ticker || '.parquet', fix FROM (
-  SELECT c.check_id, c.fix, NULLIF(upper(regexp_replace(t.x,
+SELECT check_id, ticker || '.parquet', fix, write_back FROM (
+  SELECT c.check_id, c.fix, c.write_back, NULLIF(upper(regexp_replace(t.x,
     '^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$',
     '', 'g')), '') AS ticker
   FROM check_runs c, unnest(c.symbols) AS t(x)
@@ -186,3 +186,15 @@ VALIDATE_STORE_SQL = store_jobs.REPORT_SQL_TEMPLATE.format(
     guard='"exists"',
     lead='check_id, file_name AS ticker_file, "exists"',
 )
+
+# repair_write_back: listed files requested with fix and write_back hold their repaired rows.
+REPAIR_WRITE_BACK_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT file_name FROM ({RESOLVED_REQUESTS_SQL}) r
+  WHERE fix AND write_back AND file_name IN (SELECT file_name FROM store_files)
+)
+SELECT * FROM ({store_jobs.REPAIR_BARS_SQL}) k WHERE file_name IN (SELECT file_name FROM t)
+UNION ALL
+SELECT file_name, row_pos, date, open, high, low, close, adj_close, volume, ticker
+FROM stored_bars WHERE file_name NOT IN (SELECT file_name FROM t)
+"""

@@ -48,8 +48,11 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, con, sql: str, key: list[str]) -> int:
-    """Assert the Spark frame and the SQL result hold the same rows; returns the row count."""
+def assert_same_rows(spark_df, con, sql: str, key: list[str], unique_key: bool = True) -> int:
+    """Assert the Spark frame and the SQL result hold the same rows; returns the row count.
+
+    Rows are matched after sorting by ``key`` and then by the whole row.
+    """
     cols = spark_df.columns
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
     res = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql}) q")
@@ -57,13 +60,14 @@ def assert_same_rows(spark_df, con, sql: str, key: list[str]) -> int:
     idx = [cols.index(k) for k in key]
 
     def sort_key(r):
-        return tuple((r[i] is None, str(r[i])) for i in idx)
+        return tuple((r[i] is None, str(r[i])) for i in idx) + (str(r),)
 
     got.sort(key=sort_key)
     want.sort(key=sort_key)
     assert len(got) == len(want), (len(got), len(want))
     keys_got = [tuple(r[i] for i in idx) for r in got]
-    assert len(set(keys_got)) == len(keys_got), "duplicate keys in the Spark result"
+    if unique_key:
+        assert len(set(keys_got)) == len(keys_got), "duplicate keys in the Spark result"
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
     return len(got)
