@@ -162,3 +162,106 @@ SELECT ticker, count(DISTINCT seq) AS deliveries, count(DISTINCT seq) FILTER (WH
        max(lag) AS max_lag_days, min(date) AS first_bar, max(date) AS last_bar
 FROM p GROUP BY ticker
 """
+
+# The bar date expression of PARSED_FEED_SQL, for tables other than the long feed.
+BAR_DATE_SQL = r"""CASE WHEN regexp_matches(date, '^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?(?:Z|[+-]\d{2}:\d{2})?$')
+            THEN TRY_CAST(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                          coalesce(NULLIF(regexp_extract(date, '^\d{4}-\d{2}-\d{2}[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)', 1), ''), '00:00:00')
+                          AS TIMESTAMP) END"""
+
+# The struct members of the multi-symbol downloads, one per symbol.
+WIDE_MEMBERS = ("xqidx", "xqbnd", "xqgld")
+
+
+def _member_sql(column: str, member: str) -> str:
+    # DuckDB may fold isnan() from Parquet statistics, so NaN is recognised by its text.
+    x = f"struct_extract(\"{column}\", '{member}')"
+    return f"CASE WHEN CAST({x} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {x} END"
+
+
+def _flatten_member_sql(member: str) -> str:
+    v = _member_sql("volume", member)
+    prices = ", ".join(f"{_member_sql(c, member)} AS {c}" for c in ("open", "high", "low", "close", "adj_close"))
+    return f"""SELECT seq, '{member.upper()}' AS ticker, fetched_at, {BAR_DATE_SQL} AS date, {prices},
+       CASE WHEN isfinite({v}) AND {v} = floor({v}) AND {v} >= -9.223372036854775808e18 AND {v} < 9.223372036854775808e18
+            THEN CAST({v} AS BIGINT) END AS volume
+FROM vendor_wide"""
+
+
+# flatten_vendor: one row per download row and symbol member, values as they are.
+FLATTEN_VENDOR_SQL = "\nUNION ALL\n".join(_flatten_member_sql(m) for m in WIDE_MEMBERS)
+
+# normalize_wide: per (ticker, date) the highest-seq download that carries the ticker, whole.
+NORMALIZE_WIDE_SQL = f"""
+SELECT date, open, high, low, close, adj_close, volume, ticker, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY seq DESC) AS k
+  FROM ({FLATTEN_VENDOR_SQL}) w
+  WHERE open IS NOT NULL OR high IS NOT NULL OR low IS NOT NULL OR close IS NOT NULL
+     OR adj_close IS NOT NULL OR volume IS NOT NULL) t
+WHERE k = 1
+"""
+
+# feed_revisions: (ticker, date) delivered with two or more distinct value tuples.
+FEED_REVISIONS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT seq, ticker, date, open, high, low, close, adj_close, volume
+  FROM ({PARSED_FEED_SQL}) p WHERE ticker IS NOT NULL AND date IS NOT NULL
+), v AS (
+  SELECT ticker, date, count(*) AS versions FROM (
+    SELECT DISTINCT ticker, date, open, high, low, close, adj_close, volume FROM d) t
+  GROUP BY ticker, date
+), g AS (
+  SELECT ticker, date, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
+         count(DISTINCT adj_close) >= 2 AS adj_restated
+  FROM d GROUP BY ticker, date
+)
+SELECT g.ticker, g.date, v.versions, g.deliveries, g.first_seq, g.last_seq,
+       f.close AS first_close, l.close AS last_close, g.adj_restated
+FROM g JOIN v USING (ticker, date)
+JOIN d f ON f.seq = g.first_seq
+JOIN d l ON l.seq = g.last_seq
+WHERE v.versions >= 2
+"""
+
+
+def _differs_sql(a: str, b: str) -> str:
+    a = f"(CASE WHEN isnan(CAST({a} AS DOUBLE)) THEN NULL ELSE CAST({a} AS DOUBLE) END)"
+    b = f"(CASE WHEN isnan(CAST({b} AS DOUBLE)) THEN NULL ELSE CAST({b} AS DOUBLE) END)"
+    return f"(({a} IS NULL) <> ({b} IS NULL) OR coalesce(abs({a} - {b}) > 0.001 * greatest(abs({a}), abs({b})), false))"
+
+
+def _differing_sql(left: str, right: str) -> str:
+    cases = ", ".join(
+        f"CASE WHEN {_differs_sql(left + '.' + c, right + '.' + c)} THEN '{c}' END"
+        for c in ("open", "high", "low", "close", "adj_close", "volume")
+    )
+    return f"list_filter([{cases}], lambda x: x IS NOT NULL)"
+
+
+# store_feed_drift: standing stored bars whose values differ from the feed's latest bar.
+STORE_FEED_DRIFT_SQL = f"""
+WITH s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, date ORDER BY row_pos DESC) AS k
+    FROM stored_bars WHERE date IS NOT NULL) t
+  WHERE k = 1
+), f AS ({NORMALIZE_BARS_SQL}),
+j AS (
+  SELECT s.file_name, s.date, {_differing_sql('s', 'f')} AS differing,
+         s.close AS stored_close, f.close AS feed_close
+  FROM s JOIN f ON regexp_replace(s.file_name, '\\.parquet$', '') = f.ticker AND s.date = f.date
+)
+SELECT * FROM j WHERE len(differing) > 0
+"""
+
+# vendor_source_agreement: bars in both landings whose latest values differ.
+VENDOR_SOURCE_AGREEMENT_SQL = f"""
+WITH l AS (SELECT * FROM ({NORMALIZE_BARS_SQL}) a WHERE date IS NOT NULL),
+w AS (SELECT * FROM ({NORMALIZE_WIDE_SQL}) b WHERE date IS NOT NULL),
+j AS (
+  SELECT l.ticker, l.date, {_differing_sql('l', 'w')} AS differing,
+         l.close AS long_close, w.close AS wide_close, l.seq AS long_seq, w.seq AS wide_seq
+  FROM l JOIN w ON l.ticker = w.ticker AND l.date = w.date
+)
+SELECT * FROM j WHERE len(differing) > 0
+"""
