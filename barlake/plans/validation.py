@@ -198,3 +198,14 @@ UNION ALL
 SELECT file_name, row_pos, date, open, high, low, close, adj_close, volume, ticker
 FROM stored_bars WHERE file_name NOT IN (SELECT file_name FROM t)
 """
+
+# report_csv: validate_store rows of every request naming a report path, map and list cells as JSON.
+REPORT_CSV_SQL = f"""
+SELECT v.check_id, c.report_out, v.ticker_file, v."exists", v.row_count, v.col_ok, v.na_any,
+       CAST(to_json(v.na_breakdown) AS VARCHAR) AS na_breakdown,
+       CAST(to_json(v.empty_columns) AS VARCHAR) AS empty_columns,
+       v.duplicate_dates, v.sorted, v.negative_prices, v.zero_volume_days, v.gaps_gt3_days
+FROM ({VALIDATE_STORE_SQL}) v
+JOIN check_runs c ON c.check_id = v.check_id
+WHERE c.report_out IS NOT NULL
+"""
