@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontaminate, html_text, mixing, pii, tokens, toxicity
+from barlake.llm import decontaminate, hidden_markov, html_text, mixing, pii, tokens, top_k, toxicity
 from barlake.sources.tables import read_table
 
 #: A text of more tokens than this doesn't fit the context it is counted for.
@@ -33,6 +33,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most like every hundredth one."""
+    return top_k.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
     mix = mixing.mix_sources(read_table(spark, folder, "documents"))
@@ -60,3 +65,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_on_labels(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by a language model that never sees a fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = hidden_markov.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
