@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontaminate, hidden_markov, html_text, mixing, pii, tokens, top_k, toxicity
+from barlake.llm import decontaminate, hidden_markov, html_text, mixing, pii, shingle_join, tokens, top_k, toxicity
 from barlake.sources.tables import read_table
 
 #: A text of more tokens than this doesn't fit the context it is counted for.
@@ -67,6 +67,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return shingle_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is by a language model that never sees a fifth of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
