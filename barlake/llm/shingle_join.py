@@ -153,11 +153,12 @@ def _short_lists(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa
 
 
 def _sorted_sets(texts: pa.Array) -> pa.Array:
-    out: list[bytes] = []
-    for _, _, data, offsets in chunks(texts):
+    nodes, sets = np.zeros(len(texts), np.int64), []
+    for first, last, data, offsets in chunks(texts):
         values, edges = _distinct(*shingles(data, offsets))
-        out += [values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-    return pa.array(out, pa.binary())
+        nodes[first:last] = _nodes(values, edges)
+        sets += [values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+    return pa.StructArray.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -179,8 +180,8 @@ def _links(pairs: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the pairs of nodes (a, b) whose sets are similar enough."""
     pairs = write_job_table(pairs, "shingle-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one_row = wanted.join(members.groupBy("node").agg(F.min("row_key").alias("row_key")), "node")
-    sets = rows.join(one_row, "row_key").select("node", F.arrow_udf(_sorted_sets, "binary")("text").alias("shingles"))
+    one_row = write_job_table(wanted.join(members, "node").groupBy("node").agg(F.min("row_key").alias("row_key")).select("row_key"), "shingle-rows")
+    sets = rows.join(one_row, "row_key").select(F.arrow_udf(_sorted_sets, "struct<node: bigint, shingles: binary>")("text").alias("set")).select("set.*")
     sets = write_job_table(sets.dropDuplicates(["node"]), "shingle-sets")
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
@@ -188,11 +189,17 @@ def _links(pairs: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
     return write_job_table(both.where(F.arrow_udf(_similar, "boolean")("of_a", "of_b")).select("a", "b"), "shingle-links")
 
 
+def _may_link(a: Column, b: Column, times: Column) -> Column:
+    """Whether sets of these sizes can be similar enough when they meet in so many short lists."""
+    needed = F.ceil(4 * (a + b) / 9) - F.ceil(4 * F.greatest(a, b) / 5) + 1
+    return (10 * F.least(a, b) >= 8 * F.greatest(a, b)) & (times >= needed)
+
+
 def _nearest(lists: DataFrame) -> DataFrame:
-    """For every node, the one node at the ends of its lists that it meets most often."""
-    ends = lists.select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end")
-    met = ends.groupBy("node", "end").agg(F.count("*").alias("times"))
-    best = met.groupBy("node").agg(F.max_by("end", "times").alias("end"))
+    """For every node, the one node at the ends of its lists that it meets most often, if often enough."""
+    ends = lists.select("node", "size", F.explode(F.array("low", "high")).alias("end")).where("node != end.node")
+    met = ends.groupBy("node", "size", "end").agg(F.count("*").alias("times")).where(_may_link(F.col("size"), F.col("end.size"), F.col("times")))
+    best = met.groupBy("node").agg(F.max_by("end.node", "times").alias("end"))
     return best.select(F.col("end").alias("a"), F.col("node").alias("b"))
 
 
@@ -206,8 +213,7 @@ def _across(lists: DataFrame, components: DataFrame) -> DataFrame:
     smaller_first = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("node_a") < F.col("node_b")))
     met = a.join(b, "shingle").where(smaller_first & (F.col("component_a") != F.col("component_b")) & (10 * F.col("size_a") >= 8 * F.col("size_b")))
     times = met.groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("times"))
-    needed = F.ceil(4 * (F.col("size_a") + F.col("size_b")) / 9) - F.ceil(4 * F.col("size_b") / 5) + 1
-    return times.where(F.col("times") >= needed).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    return times.where(_may_link(F.col("size_a"), F.col("size_b"), F.col("times"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -218,7 +224,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     texts = rows.select("text")
     order = common_shingles(texts, members.agg(F.sum("n_shingles")).first()[0] or 0)
     entries = texts.mapInArrow(lambda batches: _short_lists(batches, order), "shingle bigint, node bigint, size int")
-    ends = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    at_end = F.struct("node", "size")
+    ends = entries.groupBy("shingle").agg(F.min(at_end).alias("low"), F.max(at_end).alias("high")).where("low.node < high.node")
     lists = write_job_table(entries.join(ends, "shingle"), "shingle-lists")
 
     near = _links(_nearest(lists), members, rows)
