@@ -8,9 +8,9 @@ enough. The rest are its long lists. They are never merged: a binary search in t
 partner's sorted shingles tells which of them hold it, for those partners only that met.
 
 Documents with equal sets are one node from the start. Before all pairs within lists are
-counted, every node is tried with the partner that it meets most often at the ends of its
-lists; what links there is one component. So a group of thousands of near copies costs a
-trial for each copy, not for each pair of them. Pairs across components are then all
+counted, every node is tried with the few that stand at the ends of many of its lists;
+what links there is one component. So a group of thousands of near copies costs a few
+trials for each copy, not one for each pair of them. Pairs across components are then all
 counted and, where they may reach the threshold, tried: no link between components is lost.
 
 Words are lower-cased (A-Z) runs of anything but ASCII white space. A text of one to four
@@ -39,6 +39,8 @@ COMMON_SHARE = 2.0**-20
 COUNTED_BYTES = 32 << 20
 
 _KEY_BITS = 58
+#: Numbers whose bits turn the order of nodes.
+_ORDERS = (0, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C, 0x6996699669966996)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -195,12 +197,21 @@ def _may_link(a: Column, b: Column, times: Column) -> Column:
     return (10 * F.least(a, b) >= 8 * F.greatest(a, b)) & (times >= needed)
 
 
-def _nearest(lists: DataFrame) -> DataFrame:
-    """For every node, the one node at the ends of its lists that it meets most often, if often enough."""
-    ends = lists.select("node", "size", F.explode(F.array("low", "high")).alias("end")).where("node != end.node")
-    met = ends.groupBy("node", "size", "end").agg(F.count("*").alias("times")).where(_may_link(F.col("size"), F.col("end.size"), F.col("times")))
-    best = met.groupBy("node").agg(F.max_by("end.node", "times").alias("end"))
-    return best.select(F.col("end").alias("a"), F.col("node").alias("b"))
+def _trials(lists: DataFrame) -> DataFrame:
+    """For every node, those nodes at the ends of its lists that share a quarter of its short lists.
+
+    A list's ends are its first and last node in each of a few orders. So there are a few
+    trials for each node, whatever the length of its lists.
+    """
+    turned = [F.col("node").bitwiseXOR(F.lit(order)) for order in _ORDERS]
+    found = [(end(node).alias(f"{i}_{end.__name__}"), order) for i, (node, order) in enumerate(zip(turned, _ORDERS)) for end in (F.min, F.max)]
+    ends = lists.groupBy("shingle").agg(*(column for column, _ in found))
+    names = ends.columns[1:]
+    ends = ends.select("shingle", F.array_distinct(F.array(*(F.col(n).bitwiseXOR(F.lit(order)) for n, (_, order) in zip(names, found)))).alias("ends"))
+    met = lists.join(ends, "shingle").select("node", "size", F.explode("ends").alias("end")).where("node != end")
+    times = met.groupBy("node", "size", "end").agg(F.count("*").alias("times"))
+    often = times.where(4 * F.col("times") >= F.col("size") - F.ceil(4 * F.col("size") / 5) + 1)
+    return often.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
 
 
 def _across(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -224,11 +235,10 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     texts = rows.select("text")
     order = common_shingles(texts, members.agg(F.sum("n_shingles")).first()[0] or 0)
     entries = texts.mapInArrow(lambda batches: _short_lists(batches, order), "shingle bigint, node bigint, size int")
-    at_end = F.struct("node", "size")
-    ends = entries.groupBy("shingle").agg(F.min(at_end).alias("low"), F.max(at_end).alias("high")).where("low.node < high.node")
-    lists = write_job_table(entries.join(ends, "shingle"), "shingle-lists")
+    shared = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
+    lists = write_job_table(entries.join(shared, "shingle"), "shingle-lists")
 
-    near = _links(_nearest(lists), members, rows)
+    near = _links(_trials(lists), members, rows)
     far = _links(_across(lists, connected_components(near)), members, rows)
     components = connected_components(near.unionByName(far))
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
