@@ -88,7 +88,7 @@ def _scan(texts: pa.Array, shared: Broadcast) -> pa.Array:
             words[i] = len(run)
             normal = b" %b " % b" ".join(run)
             gaps = None
-            for last, (length, ids) in automaton.iter(normal.decode("latin-1")):
+            for last, (length, ids) in automaton.iter(normal.decode("latin-1")) if len(automaton) else ():
                 if gaps is None:
                     gaps = np.flatnonzero(np.frombuffer(normal, np.uint8) == 0x20)
                     hits.setdefault(i, np.zeros(len(run), bool))
