@@ -6,13 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing white space of any Unicode kind (no-break space included).
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{FEFF}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{FEFF}]+$"
+_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}\x{85}\x{A0}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}]+$"
 
 # YYYY-MM-DD, optionally a space or 'T' and hh:mm:ss[.fraction], optionally 'Z' or +hh:mm / -hh:mm.
-_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?(?:Z|[+-]\d{2}:\d{2})?$"
+# The third group is the fraction cut to microseconds.
+_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(?:(\.\d{1,6})\d*)?)?(?:Z|[+-]\d{2}:\d{2})?\z"
 
 # A plain decimal or scientific number.
-_NUMBER_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+_NUMBER_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+_NUMBER_PARTS = r"^[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
 
 _LONG_MIN = -9223372036854775808
 _LONG_MAX = 9223372036854775807
@@ -37,7 +39,7 @@ def parse_bar_date(text) -> Column:
     c = _col(text)
     day = F.regexp_extract(c, _DATE_TEXT, 1)
     clock = F.regexp_extract(c, _DATE_TEXT, 2)
-    stamp = F.concat(day, F.lit(" "), F.when(clock != "", clock).otherwise(F.lit("00:00:00")))
+    stamp = F.concat(day, F.lit(" "), F.when(clock != "", clock).otherwise(F.lit("00:00:00")), F.regexp_extract(c, _DATE_TEXT, 3))
     return F.when(c.rlike(_DATE_TEXT), stamp.try_cast("timestamp_ntz"))
 
 
@@ -54,11 +56,20 @@ def parse_price_text(text) -> Column:
     return F.when(c.rlike(_NUMBER_TEXT) & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
 
 
+def _written_whole(c: Column) -> Column:
+    """Whether number text has no digits but zeros behind the point, exponent applied."""
+    before, behind, exponent = (F.regexp_extract(c, _NUMBER_PARTS, i) for i in (1, 2, 3))
+    digits = F.concat(before, behind)
+    kept = F.regexp_replace(digits, r"0+\z", "")
+    shift = F.when(exponent != "", exponent.try_cast("int")).otherwise(0)
+    return (kept == "") | (F.length(behind) - shift <= F.length(digits) - F.length(kept))
+
+
 def parse_volume_text(text) -> Column:
     """Volume text kept only when it is a whole number within BIGINT range."""
     c = _col(text)
     d = c.try_cast("decimal(38,18)")
-    ok = c.rlike(_NUMBER_TEXT) & (d == F.floor(d)) & d.between(_LONG_MIN, _LONG_MAX)
+    ok = c.rlike(_NUMBER_TEXT) & _written_whole(c) & d.between(_LONG_MIN, _LONG_MAX)
     return F.when(ok, d.cast("long"))
 
 

@@ -19,9 +19,6 @@ from barlake.schema import VALUE_COLUMNS
 
 REPORT_COLUMNS = ["check_id", "ticker_file", "exists", *REPORT_METRICS]
 
-# Most whole-store requests that are broadcast to the listing's partitions.
-MAX_BROADCAST_REQUESTS = 1_000_000
-
 
 def resolve_requests(checks: DataFrame, files: DataFrame) -> DataFrame:
     """One row per check and requested file name, with whether the listing holds it.
@@ -32,21 +29,9 @@ def resolve_requests(checks: DataFrame, files: DataFrame) -> DataFrame:
     """
     meta = checks.select("check_id", "fix", "write_back", "report_out")
     listed = listed_bar_files(files).select("file_name")
-    # Requests for every file: each listed file is paired with every such request. The
-    # request side is small metadata; it is broadcast so the listing side stays spread
-    # over its partitions instead of meeting on one join key in one task.
+    # A request for every file is one for each listed file: the result itself has all these pairs.
     every = checks.where(F.col("symbols").isNull()).select("check_id")
-    n_every = every.count()
-    if n_every <= MAX_BROADCAST_REQUESTS:
-        all_files = listed.withColumn("_k", F.lit(0)).join(F.broadcast(every.withColumn("_k", F.lit(0))), "_k")
-    else:
-        # Too many to broadcast: spread the requests over salt values and copy each file
-        # once per salt, so every (file, request) pair is made exactly once, in many tasks.
-        salts = -(-n_every // MAX_BROADCAST_REQUESTS) * 64
-        salted = every.withColumn("_k", F.pmod(F.xxhash64("check_id"), F.lit(salts)))
-        copies = listed.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>")))
-        all_files = copies.join(salted, "_k")
-    all_files = all_files.drop("_k")
+    all_files = listed.crossJoin(every)
     named = (
         checks.where(F.col("symbols").isNotNull())
         .select("check_id", F.explode("symbols").alias("symbol"))

@@ -64,7 +64,7 @@ def write_csv_reports(report: DataFrame, report_root: str) -> list[tuple[int, st
         for row in sorted(targets):
             path = report_path(report_root, row["report_out"])
             one = text.where(F.col("check_id") == F.lit(row["check_id"])).select(*REPORT_TEXT_SCHEMA.fieldNames())
-            one.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+            one.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
             written.append((row["check_id"], row["report_out"], path))
         return written
     finally:
@@ -78,7 +78,7 @@ def read_csv_reports(spark: SparkSession, written: list[tuple[int, str, str]]) -
     )
     out = empty
     for check_id, report_out, path in written:
-        part = spark.read.schema(REPORT_TEXT_SCHEMA).option("header", True).csv(path)
+        part = spark.read.schema(REPORT_TEXT_SCHEMA).option("header", True).option("escape", '"').csv(path)
         out = out.unionByName(
             part.select(F.lit(check_id).cast("long").alias("check_id"), F.lit(report_out).alias("report_out"), "*")
         )
