@@ -11,8 +11,8 @@ frequencies of their own in every state; so the model that travels to the execut
 bounded. The others are one class to the states, and share its probability by their counts
 in the whole corpus, which a join brings to the texts. A word never seen counts half a time.
 
-The first passes read a sample of about ``SAMPLE_TOKENS`` words, only to tell the states
-apart; the last ones read all training texts, and the model keeps nothing but their counts.
+Every pass reads all training texts, each as a whole from its first word to its end. So a
+language that only a small part of a large corpus is written in counts from the start.
 
 A null or empty text is just its end. Repeated texts count and are scored each. Without
 training texts all tokens are unseen.
@@ -33,10 +33,9 @@ from barlake.plans.sinks import write_job_table
 
 STATES = 8
 COMMON_SHARE = 2.0**-20
-SAMPLE_TOKENS = 2_000_000
-SAMPLE_PASSES, FULL_PASSES = 12, 2
-#: Training cuts texts into stretches of so many tokens; scoring never cuts them.
-STRETCH = 64
+PASSES = 6
+#: Tokens that training waits for, to put texts of like length together, and those it works on at once; a longer text is worked on alone.
+_WAITING, _TOGETHER = 8 << 20, 2 << 20
 #: Words counted at once before their counts leave a task.
 _COUNTED = 8 << 20
 #: Expected occurrences, shared out by overall frequency, that smooth a state's own word counts.
@@ -76,10 +75,9 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class States:
-    """First-word and later odds of the states, their transitions, and each symbol's odds in them."""
+    """First-word odds of the states, their transitions, and each symbol's odds in them."""
 
     start: np.ndarray
-    middle: np.ndarray
     moves: np.ndarray
     emits: np.ndarray
 
@@ -127,41 +125,68 @@ def read_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     return Vocabulary(hashes[order], common.n.to_numpy(np.int64)[order], words + texts, types + (texts > 0), texts)
 
 
-def _stretches(symbols: np.ndarray, edges: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
-    """One column of symbols for each stretch, padded below, and which of them begin a text."""
-    per_text = -(-np.diff(edges) // STRETCH)
-    number = np.arange(per_text.sum()) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    starts = np.repeat(edges[:-1], per_text) + number * STRETCH
-    at = np.arange(STRETCH)[:, None] + starts
-    inside = at < np.repeat(edges[1:], per_text)
-    return np.where(inside, symbols[np.minimum(at, len(symbols) - 1)], padding), number == 0
+def _write_symbols(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        symbols, edges = _token_symbols(batch.column(0), vocabulary)
+        symbols = symbols.astype(np.int32)
+        yield pa.RecordBatch.from_pydict({"symbols": pa.array([symbols[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
+
+
+def write_symbols(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The symbols of the first column's texts, four bytes each, kept as a table for all passes."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    return write_job_table(texts.mapInArrow(lambda batches: _write_symbols(batches, shared.value), "symbols binary"), "text-symbols")
+
 
+def _like_lengths(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of texts, the longest first, of at most ``_TOGETHER`` tokens or one text."""
+    order = np.argsort(-sizes, kind="stable")
+    total = np.cumsum(sizes[order])
+    first = 0
+    while first < len(order):
+        before = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, before + _TOGETHER, "right")))
+        yield order[first:last]
+        first = last
 
-def expected_counts(model: States, symbols: np.ndarray, first: np.ndarray) -> States:
-    """How often each state is expected at first words, anywhere, before each other state, and with each symbol.
 
-    ``symbols`` has a stretch in each column; the number after the last symbol is padding.
+def expected_counts(model: States, symbols: np.ndarray, edges: np.ndarray) -> States:
+    """How often each state is expected at first words, before each other state, and with each symbol.
+
+    Texts lie side by side, a column for each, and the recursions go over all that are still open.
     """
-    padding = len(model.emits)
-    emits = np.vstack((model.emits, np.ones(len(model.start))))
-    odds = emits[symbols]
-    ahead, scale = np.empty_like(odds), np.empty(symbols.shape)
-    state = np.where(first[:, None], model.start, model.middle)
-    for t in range(len(symbols)):
-        state = (state @ model.moves if t else state) * odds[t]
-        scale[t] = state.sum(1)
-        state /= scale[t][:, None]
-        ahead[t] = state
-    moves, behind = np.zeros_like(model.moves), np.ones_like(state)
-    for t in range(len(symbols) - 1, 0, -1):
-        ahead[t] *= behind
-        reached = odds[t] * behind / scale[t][:, None]
-        moves += ahead[t - 1].T @ (reached * (symbols[t] != padding)[:, None])
-        behind = reached @ model.moves.T
-    ahead[0] *= behind
-    flat = symbols.ravel()
-    counts = np.stack([np.bincount(flat, ahead[:, :, k].ravel(), padding + 1)[:padding] for k in range(len(model.start))], 1)
-    return States(ahead[0][first].sum(0), counts.sum(0), moves * model.moves, counts)
+    start, moves = model.start.astype(np.float32)[:, None], model.moves.astype(np.float32)
+    # A factor common to all states changes no count.
+    emits = (model.emits / model.emits.max(1, keepdims=True)).astype(np.float32)
+    firsts, pairs, counts = np.zeros(len(start)), np.zeros(moves.shape), np.zeros(model.emits.shape)
+    for texts in _like_lengths(np.diff(edges)):
+        begins, sizes = edges[texts], edges[texts + 1] - edges[texts]
+        still_open = np.searchsorted(-sizes, -np.arange(sizes[0]))
+        at = np.concatenate(([0], np.cumsum(still_open))).tolist()
+        found = np.empty(at[-1], symbols.dtype)
+        ahead, odds = np.empty((2, len(start), at[-1]), np.float32)
+        for t, (a, b) in enumerate(zip(at, at[1:])):
+            found[a:b] = symbols[begins[: b - a] + t]
+            odds[:, a:b] = emits[found[a:b]].T
+            state = np.multiply(moves.T @ state[:, : b - a] if t else start, odds[:, a:b], out=ahead[:, a:b])
+            scale = state.sum(0)
+            state /= scale
+            odds[:, a:b] /= scale
+        behind = np.ones((len(start), 0), np.float32)
+        for t in range(len(at) - 2, 0, -1):
+            a, b = at[t], at[t + 1]
+            reached, before = odds[:, a:b], ahead[:, at[t - 1] : at[t - 1] + b - a]
+            reached[:, : behind.shape[1]] *= behind
+            pairs += before @ reached.T
+            behind = moves @ reached
+            before *= behind
+            scale = before.sum(0)  # 1 but for rounding, which would add up in long texts
+            before /= scale
+            behind /= scale
+        firsts += ahead[:, : len(texts)].sum(1, dtype=np.float64)
+        for k, weights in enumerate(ahead):
+            counts[:, k] += np.bincount(found, weights, len(counts))
+    return States(firsts, pairs * model.moves, counts)
 
 
 def _normal(counts: np.ndarray) -> np.ndarray:
@@ -172,7 +197,7 @@ def _normal(counts: np.ndarray) -> np.ndarray:
 def _model(counts: States, frequencies: np.ndarray) -> States:
     """The states that make these counts likeliest, smoothed by the overall frequencies."""
     emits = counts.emits + _SMOOTHING * frequencies[:, None]
-    return States(_normal(counts.start), _normal(counts.middle), _normal(counts.moves), emits / emits.sum(0))
+    return States(_normal(counts.start), _normal(counts.moves), emits / emits.sum(0))
 
 
 def first_guess(vocabulary: Vocabulary, states: int = STATES) -> States:
@@ -180,36 +205,47 @@ def first_guess(vocabulary: Vocabulary, states: int = STATES) -> States:
     rng = np.random.default_rng(0)
     emits = vocabulary.frequencies()[:, None] * rng.uniform(0.5, 1.5, (len(vocabulary.words) + 2, states))
     even = np.full(states, 1 / states)
-    return States(even, even, 0.9 * np.eye(states) + 0.1 / states, emits / emits.sum(0))
+    return States(even, 0.98 * np.eye(states) + 0.02 / states, emits / emits.sum(0))
 
 
 def _pass(batches: Iterator[pa.RecordBatch], model: States, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """The expected counts of one partition: rows of one value a state, numbered from -1 down for all but symbols."""
     total = None
+    waiting: list[bytes] = []
+
+    def counted() -> list[np.ndarray]:
+        edges = np.concatenate(([0], np.cumsum([len(text) // 4 for text in waiting])))
+        found = expected_counts(model, np.frombuffer(b"".join(waiting), np.int32), edges)
+        found = [found.start[None], found.moves, found.emits]
+        return found if total is None else [x + y for x, y in zip(total, found)]
+
+    size = 0
     for batch in batches:
-        symbols, edges = _token_symbols(batch.column(0), vocabulary)
-        columns, first = _stretches(symbols, edges, len(model.emits))
-        for a in range(0, len(first), 4096):
-            found = expected_counts(model, columns[:, a : a + 4096], first[a : a + 4096])
-            found = [found.start[None], found.middle[None], found.moves, found.emits]
-            total = found if total is None else [x + y for x, y in zip(total, found)]
+        for text in batch.column(0).to_pylist():
+            waiting.append(text)
+            size += len(text) // 4
+            if size >= _WAITING:
+                total = counted()
+                waiting, size = [], 0
+    if waiting:
+        total = counted()
     if total:
-        start, middle, moves, emits = total
+        start, moves, emits = total
         seen = np.flatnonzero(emits.any(1))
-        rows = np.concatenate((start, middle, moves, emits[seen]))
-        at = np.concatenate((np.arange(-2 - len(moves), 0), seen))
+        rows = np.concatenate((start, moves, emits[seen]))
+        at = np.concatenate((np.arange(-1 - len(moves), 0), seen))
         yield pa.RecordBatch.from_pydict({"at": at} | {f"s{k}": rows[:, k] for k in range(rows.shape[1])})
 
 
 def baum_welch(texts: DataFrame, model: States, vocabulary: Vocabulary) -> States:
-    """One pass over the first column's texts. What comes back has a row for each common word, whatever the corpus."""
+    """One pass over all texts, given by their symbols. What comes back has a row for each common word, whatever the corpus."""
     names = [f"s{k}" for k in range(len(model.start))]
     shared = texts.sparkSession.sparkContext.broadcast((model, vocabulary))
     found = texts.mapInArrow(lambda batches: _pass(batches, *shared.value), ", ".join(["at bigint", *(f"{n} double" for n in names)]))
     table = found.groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).toPandas().set_index("at")
-    counts = np.zeros((2 + len(names) + len(model.emits), len(names)))
-    counts[table.index.to_numpy() + 2 + len(names)] = table[names].to_numpy()
-    return _model(States(counts[0], counts[1], counts[2 : 2 + len(names)], counts[2 + len(names) :]), vocabulary.frequencies())
+    counts = np.zeros((1 + len(names) + len(model.emits), len(names)))
+    counts[table.index.to_numpy() + 1 + len(names)] = table[names].to_numpy()
+    return _model(States(counts[0], counts[1 : 1 + len(names)], counts[1 + len(names) :]), vocabulary.frequencies())
 
 
 def likelihood(model: States, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -274,16 +310,14 @@ def score_texts(documents: DataFrame, is_training: Column, doc_id: str = "doc_id
     added to each) and ``score`` (by the model).
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(is_training, F.lit(False)).alias("is_training"))
-    training = rows.where("is_training").select("text", "doc_id")
-    counts = count_words(training.select("text"))
+    training = rows.where("is_training").select("text")
+    counts = count_words(training)
     vocabulary = read_vocabulary(counts, training.count())
 
     model = first_guess(vocabulary)
     if vocabulary.tokens:
-        share = min(1.0, SAMPLE_TOKENS / vocabulary.tokens)
-        drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30)
-        sample = write_job_table(training.where(drawn).select("text"), "states-sample")
-        for texts in [sample] * SAMPLE_PASSES + [training.select("text")] * FULL_PASSES:
+        texts = write_symbols(training, vocabulary)
+        for _ in range(PASSES):
             model = baum_welch(texts, model, vocabulary)
 
     shared = documents.sparkSession.sparkContext.broadcast((model, vocabulary))

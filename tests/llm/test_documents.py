@@ -110,6 +110,45 @@ def test_forward_recursion_equals_sum_over_state_paths():
     assert hidden_markov.likelihood(model, symbols, np.array([0, 4, 6])) == pytest.approx(np.log10(total))
 
 
+def test_training_follows_whole_texts():
+    import numpy as np
+
+    words = hidden_markov.Vocabulary(np.arange(3, dtype=np.uint64), np.array([5, 3, 2]), 12, 5, 1)
+    model = hidden_markov.first_guess(words, states=2)
+    rng = random.Random(2)
+    runs = [[*(rng.randrange(4) for _ in range(n)), 4] for n in (200, 0, 6, 90)]
+    firsts, moves, emits = np.zeros(2), np.zeros((2, 2)), np.zeros((5, 2))
+    for run in runs:
+        ahead, behind = [model.start * model.emits[run[0]]], [np.ones(2)]
+        for symbol in run[1:]:
+            ahead.append(ahead[-1] @ model.moves * model.emits[symbol])
+        for symbol in run[:0:-1]:
+            behind.insert(0, model.moves @ (model.emits[symbol] * behind[0]))
+        whole = ahead[-1].sum()
+        firsts += ahead[0] * behind[0] / whole
+        for t, symbol in enumerate(run):
+            emits[symbol] += ahead[t] * behind[t] / whole
+            if t:
+                moves += np.outer(ahead[t - 1], model.emits[symbol] * behind[t]) * model.moves / whole
+    found = hidden_markov.expected_counts(model, np.concatenate(runs).astype(np.int32), np.cumsum([0, *map(len, runs)]))
+    assert found.moves.sum() == pytest.approx(sum(len(run) - 1 for run in runs), rel=1e-5)
+    for got, expected in ((found.start, firsts), (found.moves, moves), (found.emits, emits)):
+        assert got == pytest.approx(expected, rel=1e-4)
+
+
+def test_every_training_pass_reads_all_texts(spark, monkeypatch):
+    read, one_pass = [], hidden_markov.baum_welch
+
+    def counted(texts, *model):
+        read.append(texts.count())
+        return one_pass(texts, *model)
+
+    monkeypatch.setattr(hidden_markov, "baum_welch", counted)
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("w"), F.col("id") % 7, F.lit(" ")), 1000).alias("text"))
+    assert hidden_markov.score_texts(documents, F.lit(True)).count() == 3000
+    assert len(read) > 1 and set(read) == {3000}
+
+
 def test_benchmark_text(spark, documents, texts, empty):
     long = texts[70].split() if len((texts[70] or "").split()) > 20 else texts[78].split()
     items = [("q1", " ".join(long[3:18])), ("q2", "ONE, two!"), ("q3", ""), ("q4", None), (None, "one two"), ("q5", "never seen here")]
