@@ -8,7 +8,8 @@ by how often it stands outside. Pages without such marks get the same scores.
 
 Elements that declare themselves furniture (menus, footers, adverts, forms, reader
 comments and so on, by tag, role or class name) are a kind of block of their own. Blocks
-of kinds that are mostly furniture are left out of the text even inside the stretch.
+of kinds that are mostly furniture are left out of the text even inside the stretch. Within
+an ``article`` or ``main`` they don't count against it, so a box of links doesn't part it.
 
 White space inside a block becomes one space; blocks are joined by a newline. A null or
 empty page, or one without content, has an empty text. Pages cut off in the middle of a
@@ -136,6 +137,12 @@ class Scores:
         prior = 1 if kind == "furniture" else 0
         return -LEAST_COST - TAG_COST * (outside + prior) / (inside + outside + 1)
 
+    def piece(self, piece: Piece) -> float:
+        """What a piece adds to a stretch: nothing if it is furniture within marked content."""
+        if piece.inside and piece.kind == "furniture":
+            return 0.0
+        return self.tag(piece.kind) if piece.text is None else len(piece.text.split()) * self.word(piece.kind)
+
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
     """Start and end (exclusive) of the stretch with the highest sum; the first and shortest of equals, empty if none is above 0."""
@@ -153,7 +160,7 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str, scores: Scores) -> str:
     """The text of the best stretch of a page."""
     pieces = list(read_page(page))
-    values = [scores.tag(p.kind) if p.text is None else len(p.text.split()) * scores.word(p.kind) for p in pieces]
+    values = [scores.piece(p) for p in pieces]
     first, last = best_stretch(values)
     blocks: dict[int, list[str]] = {}
     for piece in pieces[first:last]:

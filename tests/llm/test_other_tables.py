@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from barlake.llm.chat_pairs import preference_pairs
-from barlake.llm.html_text import extract_text, learn_scores
+from barlake.llm.html_text import Scores, extract_text, learn_scores, main_text
 from barlake.llm.top_k import top_k
 
 
@@ -56,3 +56,9 @@ def test_main_text_of_pages(spark):
     text = "It was a long day & night, and the words went on.\nThen it ended well for everyone here."
     assert found == {1: text, 2: text, 3: "", 4: "", 5: "<", 6: text}
     assert learn_scores(pages.limit(0)).words == {}
+
+
+def test_boxes_inside_an_article_do_not_part_it():
+    links = "<ul>" + "<li><a href='/'>More</a></li>" * 10 + "</ul>"
+    page = f"<nav>{links}</nav><article><h1>Title</h1><p>A short lead.</p><div class='ad'>Buy</div><p>{'word ' * 50}</p><aside>{links}</aside><p>The end.</p></article><footer>{links}</footer>"
+    assert main_text(page, Scores()) == "\n".join(["Title", "A short lead.", " ".join(["word"] * 50), "The end."])
