@@ -13,7 +13,8 @@ an ``article`` or ``main`` they don't count against it, so a box of links doesn'
 
 White space inside a block becomes one space; blocks are joined by a newline. A null or
 empty page, or one without content, has an empty text. Pages cut off in the middle of a
-tag end there. Repeated pages are read and returned each.
+tag end there. A quote opens a value only after an equals sign; a tag whose quotes don't
+close ends at the next ``>``. Repeated pages are read and returned each.
 """
 
 from __future__ import annotations
@@ -36,6 +37,12 @@ BLOCKS = frozenset(
 )
 #: Elements whose content isn't text of the page.
 RAW = frozenset("script style noscript template iframe textarea title svg math object audio video canvas select button".split())
+#: Those of them that go on to the page's end if nothing closes them. Of the others only the tag is left out then.
+TO_THE_END = frozenset("script style iframe textarea title template".split())
+#: Elements that can't hold one another: one that begins before the last is closed shows that its end tag is missing.
+_NEVER_NESTED = frozenset("select button".split())
+#: Elements that a slash at the end of their tag closes.
+_SELF_CLOSING = frozenset("svg math".split())
 #: Elements that hold menus, notices and the like.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 #: Words in a class, id or role that say the same.
@@ -46,7 +53,8 @@ _FURNITURE_NAME = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^"'>]+)*)>""")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|=\s*[^\s"'>][^\s>]*|[^=>]+|=)*+)>""")
+_UNCLOSED_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 _MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -87,18 +95,17 @@ def read_page(page: str) -> Iterator[Piece]:
         if not found:
             return
         if page.startswith("<!--", stop):
-            end = page.find("-->", stop + 4)
+            end = page.find("-->", stop + 2)
             at = end + 3 if end >= 0 else len(page)
             continue
-        tag = _TAG.match(page, stop)
+        tag = _TAG.match(page, stop) or _UNCLOSED_TAG.match(page, stop)
         if not tag:
             end = page.find(">", stop) if page[stop + 1] in "!?/" else -1
             at = end + 1 if end >= 0 else len(page)
             continue
         closing, name, at = bool(tag[1]), tag[2].lower(), tag.end()
         if name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = _end_of_raw(page, at, name, tag[3])
             continue
         if name in BLOCKS:
             block += 1
@@ -118,6 +125,16 @@ def read_page(page: str) -> Iterator[Piece]:
             yield Piece("furniture" if skipped else kind, content > 0, " ", block)
 
 
+def _end_of_raw(page: str, at: int, name: str, attributes: str) -> int:
+    """Where the page goes on after an element without text of the page, whose start tag ends here."""
+    if name in _SELF_CLOSING and attributes.endswith("/"):
+        return at
+    end = re.compile(rf"<(/{'?' if name in _NEVER_NESTED else ''}){re.escape(name)}(?=[\s/>]|$)[^>]*>?", re.I).search(page, at)
+    if end and end[1]:
+        return end.end()
+    return len(page) if name in TO_THE_END else at
+
+
 @dataclass
 class Scores:
     """How many words and tags of each kind stand inside and outside the content of labelled pages."""

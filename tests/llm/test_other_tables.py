@@ -58,6 +58,17 @@ def test_main_text_of_pages(spark):
     assert learn_scores(pages.limit(0)).words == {}
 
 
+def test_pages_with_faulty_tags_are_read_on():
+    # Deliberately faulty markup, made up for the test.
+    faults = ["<a href=\"x\"\">", "<img alt=Bob's>", "<p title=\"x>", "<button>", "<svg/>", "<svg width='1' />", "<!-->", "<button><button></button>", "<a title='a > b'>"]
+    for fault in faults:
+        for later in ("", " isn't", ' "so"'):
+            page = f"<article><p>One two</p>{fault}<p>three four{later if 'title=' not in fault else ''}</p></article>"
+            assert main_text(page, Scores()) == f"One two\nthree four{later if 'title=' not in fault else ''}", fault
+    assert main_text("<p>One two</p><script>var three", Scores()) == "One two"
+    assert main_text("<p>One two</p><p class='three", Scores()) == "One two"
+
+
 def test_boxes_inside_an_article_do_not_part_it():
     links = "<ul>" + "<li><a href='/'>More</a></li>" * 10 + "</ul>"
     page = f"<nav>{links}</nav><article><h1>Title</h1><p>A short lead.</p><div class='ad'>Buy</div><p>{'word ' * 50}</p><aside>{links}</aside><p>The end.</p></article><footer>{links}</footer>"
