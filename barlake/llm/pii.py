@@ -2,8 +2,8 @@
 
 Regular expressions propose spans. A validator confirms them: parts of at most 255 for
 network addresses, the Luhn sum for cards, the number of digits for phones, the
-remainder modulo 97 for bank accounts (IBAN). Every kind starts from a score of its own,
-which nearby context words such as "card" or "call" raise; a national identity number has
+remainder modulo 97 for bank accounts (IBAN), which have one length in each country. Every
+kind starts from a score of its own, which context words on either side such as "card" or "call" raise; a national identity number has
 so weak a form that only a context word lifts it over the threshold.
 
 Spans of one kind don't overlap; spans of two kinds may. Offsets count code points, the
@@ -25,7 +25,7 @@ KINDS = ("email", "ip", "card", "phone", "iban", "national_id")
 #: Kinds that are reported whatever stands around them.
 BASE_KINDS = KINDS[:4]
 THRESHOLD = 0.5
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count.
 CONTEXT = 48
 
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "national_id": 0.3}
@@ -44,7 +44,32 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+#: Characters of an account number by country, without spaces.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGITS = str.maketrans("", "", " ().+-")
@@ -63,6 +88,21 @@ def iban_valid(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers. Upper-case words and numbers may follow one, so the country's length is tried before the longest match."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        start, at = m.start(), m.start() + 4
+        ends = [e for e in range(m.end(), start + 14, -1) if text[e - 1] != " " and not (text[e : e + 1].isascii() and text[e : e + 1].isalnum())]
+        sizes = {e: e - start - text.count(" ", start, e) for e in ends}
+        length = _IBAN_LENGTHS.get(text[start : start + 2])
+        for end in [*(e for e in ends if sizes[e] == length), *ends[:1]]:
+            if sizes[end] >= 15 and iban_valid(text[start:end]):
+                yield start, end
+                at = end
+                break
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Matches of local part, @ and a domain with a dot, found from the @ outwards."""
     free = 0
@@ -94,9 +134,8 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(m[0].translate(_NOT_DIGITS)) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if iban_valid(m[0]):
-            yield "iban", m.start(), m.end()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end()
 
@@ -105,7 +144,8 @@ def personal_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end and score of the text's personal data, by start and then by kind."""
     found = []
     for kind, start, end in _candidates(text):
-        near = _CONTEXT_WORDS[kind].search(text, max(0, start - CONTEXT), start)
+        words = _CONTEXT_WORDS[kind]
+        near = words.search(text, max(0, start - CONTEXT), start) or words.search(text, end, end + CONTEXT)
         score = min(1.0, _SCORES[kind] + (_BONUS if near else 0.0))
         if kind in BASE_KINDS or score >= THRESHOLD:
             found.append((kind, start, end, score))

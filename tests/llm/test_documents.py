@@ -217,6 +217,15 @@ def test_personal_data(spark):
     assert redacted[6] == "ssn <NATIONAL_ID>" and redacted[2] is None
 
 
+def test_personal_data_among_other_words():
+    # Account and identity numbers are made up for the test or taken from public examples.
+    account, other = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    for text in (f"{account} BIC NWBKGB2L", f"PAY {account} 2024 EUR", f"{account} {other}", f"{account} Bic", f"AB12 CDEF {account}"):
+        assert account in [text[a:b] for kind, a, b, _ in pii.personal_spans(text) if kind == "iban"]
+    assert [kind for kind, *_ in pii.personal_spans(f"{account} {other}")].count("iban") == 2
+    assert [s[:3] for s in pii.personal_spans("123-45-6789 is my SSN")] == [("national_id", 0, 11)]
+
+
 def test_toxicity_learns_a_word(spark, empty):
     rng = random.Random(3)
     rows = []
