@@ -227,9 +227,13 @@ def _across(lists: DataFrame, components: DataFrame) -> DataFrame:
     return times.where(_may_link(F.col("size_a"), F.col("size_b"), F.col("times"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
-def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """For every document its id, ``n_shingles`` and ``component_id``, the smallest id that it reaches by links."""
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("row_key"))
+def _row_key(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id).isNull(), doc_id, text)
+
+
+def _placed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """For every document its id, ``row_key`` (which only rows with equal id and text share), ``n_shingles`` and ``component``, null without words."""
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _row_key(doc_id, text).alias("row_key"))
     members = write_job_table(rows.select("doc_id", "row_key", describe_shingles(F.col("text")).alias("set")).select("doc_id", "row_key", "set.*"), "shingle-nodes")
 
     texts = rows.select("text")
@@ -242,7 +246,12 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     far = _links(_across(lists, connected_components(near)), members, rows)
     components = connected_components(near.unionByName(far))
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = write_job_table(placed, "shingle-components")
+    return write_job_table(placed, "shingle-components")
+
+
+def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """For every document its id, ``n_shingles`` and ``component_id``, the smallest id that it reaches by links."""
+    placed = _placed(documents, doc_id, text)
     names = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(names, "component", "left")
     return named.select(F.col("doc_id").alias(doc_id), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -251,11 +260,13 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 def keep_one_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id, with its columns as they were.
 
-    Documents without words stay. Rows with equal id and text are one document.
+    Documents without words stay. Rows with equal id and text are one document; different
+    texts under one id, or without an id, are different documents. An id goes before none.
     """
-    found = near_duplicates(documents, doc_id, text).where("n_shingles > 0").where(F.col(doc_id).eqNullSafe(F.col("component_id")))
-    kept = found.select(F.col(doc_id).alias("kept_id")).distinct()
+    placed = _placed(documents, doc_id, text).where("component is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))
+    kept = placed.groupBy("component").agg(first.alias("first")).select("first.row_key")
     worded = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    whole = documents.select(F.struct(*documents.columns).alias("row"), F.col(doc_id).alias("kept_id"), worded.alias("worded"))
-    first = whole.where("worded").join(kept, whole["kept_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["kept_id"])
-    return whole.where("not worded").select("row").unionByName(first.select("row")).select("row.*")
+    whole = documents.select(F.struct(*documents.columns).alias("row"), _row_key(doc_id, text).alias("row_key"), worded.alias("worded"))
+    one_each = whole.where("worded").join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return whole.where("not worded").select("row").unionByName(one_each.select("row")).select("row.*")

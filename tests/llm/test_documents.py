@@ -81,6 +81,14 @@ def test_near_duplicates_equal_brute_force(documents, texts, empty):
     assert kept.where("text is not null and trim(text) != ''").count() >= len(worded)
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(sentence(rng, 40)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (None, d), (9, e), (8, e), (None, None), (None, "")]
+    kept = shingle_join.keep_one_each(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (7, c), (7, d), (8, e), (None, None), (None, "")])
+
+
 def test_language_scores(documents, texts, empty):
     found = {r.doc_id: r for r in hidden_markov.score_texts(documents, F.col("doc_id") % 4 != 1).collect()}
     tokens_of = {i: [*WORD.findall(lower(t)), None] for i, t in texts.items()}
