@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontaminate, hidden_markov, html_text, mixing, pii, shingle_join, tokens, top_k, toxicity
+from barlake.llm import decontaminate, hidden_markov, html_text, mixing, pii, quality_rules, shingle_join, tokens, top_k, toxicity
 from barlake.sources.tables import read_table
 
 #: A text of more tokens than this doesn't fit the context it is counted for.
@@ -77,3 +77,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = hidden_markov.score_texts(read_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents fail fixed rules or are unlike the others of their language and source."""
+    judged = quality_rules.judge_texts(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")

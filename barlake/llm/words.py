@@ -44,13 +44,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_table() -> np.ndarray:
-    table = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_RATIO))
-    table[ord("A") : ord("Z") + 1] = table[ord("a") : ord("z") + 1]
-    return table
-
-
-_BYTES = _byte_table()
+_AS_WRITTEN = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_RATIO))
+_BYTES = _AS_WRITTEN.copy()
+_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 _powers = {True: np.ones(1, np.uint64), False: np.ones(1, np.uint64)}
 
 
@@ -102,8 +98,9 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash for each word that begins and ends at these bytes."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash for each word that begins and ends at these bytes; A-Z count as a-z if ``fold``."""
+    values = _BYTES if fold else _AS_WRITTEN
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -111,7 +108,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         j = max(i + 1, int(np.searchsorted(ends, base + _SEGMENT, "right")))
         part = data[base : ends[j - 1]]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTES[part] * _power_table(len(part), True)[: len(part)], dtype=np.uint64, out=sums[1:])
+        np.cumsum(values[part] * _power_table(len(part), True)[: len(part)], dtype=np.uint64, out=sums[1:])
         a, b = starts[i:j] - base, ends[i:j] - base
         out[i:j] = mix((sums[b] - sums[a]) * _power_table(len(part), False)[a])
         i = j
