@@ -35,6 +35,7 @@ from barlake.sources.tables import work_dir
 
 _PARTS = "depth bigint, node_a bigint, node_b bigint, parent_a bigint, parent_b bigint, conv_id bigint, n_convs bigint, n_leaves bigint, saved_bytes bigint"
 _NODE = ["depth", "node_a", "node_b"]
+_TURNS_AT_ONCE = 1 << 16
 
 
 def _sequences(turns: DataFrame, ids: DataFrame | None, conv_id: str, turn: str, role: str, text: str) -> DataFrame:
@@ -178,16 +179,28 @@ def _end_digests(ordered: DataFrame) -> DataFrame:
     Ids are read one after the other, so a node may have any number of them.
     """
 
+    def nodes_of(held: list[tuple[list[bytes], str]]) -> pa.RecordBatch:
+        turns = [t for t, _ in held]
+        rows = {"conv_id": pa.array([0] * len(held)), "turns": pa.array(turns, pa.list_(pa.binary())), "bytes": pa.array([[0] * len(t) for t in turns], pa.list_(pa.int64()))}
+        ends = _Sequences(pa.RecordBatch.from_pydict(rows))
+        nodes = ends.at(ends.prefixes, np.arange(len(held)), ends.lengths)
+        return pa.RecordBatch.from_pydict({"depth": ends.lengths, "node_a": nodes[:, 0], "node_b": nodes[:, 1], "ends_sha256": [sha for _, sha in held]})
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for b in batches for pair in zip(b["turns"].to_pylist(), b["conv_id"].to_pylist()))
+        held, size = [], 0
         for turns, members in groupby(pairs, lambda pair: pair[0]):
             sha, divider = hashlib.sha256(), ""
             for _, conv_id in members:
                 sha.update(f"{divider}{conv_id}".encode())
                 divider = ","
-            one = pa.RecordBatch.from_pydict({"conv_id": pa.array([0]), "turns": pa.array([turns], pa.list_(pa.binary())), "bytes": pa.array([[0] * len(turns)], pa.list_(pa.int64()))})
-            node = _Sequences(one).prefixes[-1] if turns else (0, 0)
-            yield pa.RecordBatch.from_pydict({"depth": pa.array([len(turns)], pa.int64()), "node_a": pa.array([node[0]], pa.int64()), "node_b": pa.array([node[1]], pa.int64()), "ends_sha256": [sha.hexdigest()]})
+            held.append((turns, sha.hexdigest()))
+            size += len(turns) + 1
+            if size > _TURNS_AT_ONCE:
+                yield nodes_of(held)
+                held, size = [], 0
+        if held:
+            yield nodes_of(held)
 
     together = ordered.select("turns", "conv_id").repartition("turns").sortWithinPartitions("turns", "conv_id")
     return together.mapInArrow(digest, "depth bigint, node_a bigint, node_b bigint, ends_sha256 string")

@@ -201,7 +201,7 @@ def judge_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # Counts are small next to the texts; every step below reads them instead.
     texts = write_job_table(counted.select("*", failed.alias("base_failed"), *_statistics()), "text-statistics")
     judged = texts.where(~F.col("base_failed"))
-    estimate = _first_estimate(judged)
+    estimate = write_job_table(_first_estimate(judged), "text-cores")
     for _ in range(_STEPS):
         estimate = write_job_table(_concentrated(judged, estimate), "text-cores")
     distance = F.when(~F.col("base_failed"), F.sqrt(_squared_distance()))
