@@ -43,6 +43,18 @@ def parse_bar_date(text) -> Column:
     return F.when(c.rlike(_DATE_TEXT), stamp.try_cast("timestamp_ntz"))
 
 
+def is_unreadable_date(text) -> Column:
+    """Whether a text is neither missing nor blank and yet no bar date."""
+    c = _col(text)
+    return F.coalesce(F.regexp_replace(c, _EDGE_SPACE, "") != "", F.lit(False)) & parse_bar_date(c).isNull()
+
+
+def finite(x) -> Column:
+    """A DOUBLE unless it is NaN or infinite, which give NULL."""
+    c = _col(x)
+    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
+
+
 def nan_to_null(c) -> Column:
     """NaN becomes NULL; other values pass through."""
     c = _col(c)

@@ -110,6 +110,17 @@ def midnight(d) -> Column:
     return c.cast("timestamp_ntz")
 
 
+def requested_feed(resume: DataFrame, rows: DataFrame) -> DataFrame:
+    """Parsed feed rows of requested tickers within the dates that any request for them covers.
+
+    Deliveries of one bar share ticker and date, so they are kept or left out together, and
+    the latest can be found afterwards, among far fewer rows.
+    """
+    ranges = resume.groupBy("ticker").agg(F.min("resume_date").alias("_from"), F.max("end_date").alias("_until"))
+    wanted = (F.col("date") >= midnight("_from")) & (F.col("date") < midnight("_until"))
+    return rows.join(ranges, "ticker").where(wanted).drop("_from", "_until")
+
+
 def incoming_bars(resume: DataFrame, bars: DataFrame) -> DataFrame:
     """Feed bars each (run, ticker) pulls: dated from its resume date up to its exclusive end.
 

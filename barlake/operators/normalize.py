@@ -86,9 +86,12 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
     Rows with a blank ticker are dropped; NULL dates form one group per ticker.
     Output columns: date, open, high, low, close, adj_close, volume, ticker, seq.
     """
-    rows = parse_feed_rows(feed).where(F.col("ticker").isNotNull())
-    latest = latest_per_key(rows, ["ticker", "date"], "seq", VALUE_COLUMNS)
-    return latest.select(*BAR_COLUMNS, "seq")
+    return latest_bars(parse_feed_rows(feed).where(F.col("ticker").isNotNull()))
+
+
+def latest_bars(rows: DataFrame) -> DataFrame:
+    """The latest delivery of each bar among parsed feed rows; columns as ``normalize_feed``."""
+    return latest_per_key(rows, ["ticker", "date"], "seq", VALUE_COLUMNS).select(*BAR_COLUMNS, "seq")
 
 
 def flatten_wide(wide: DataFrame, members: list[str] | None = None) -> DataFrame:

@@ -60,8 +60,12 @@ def validate(checks: DataFrame, files: DataFrame, stored: DataFrame) -> DataFram
     Missing files get NULL metrics. Listed files without rows get the empty report.
     """
     req = resolve_requests(checks, files)
-    as_stored = quality_metrics(stored).withColumn("_fixed", F.lit(False))
-    repaired = quality_metrics(repair_bars(stored)).withColumn("_fixed", F.lit(True))
+
+    def requested(fix: bool) -> DataFrame:
+        return stored.join(req.where(F.col("fix") == fix).select("file_name").distinct(), "file_name", "left_semi")
+
+    as_stored = quality_metrics(requested(False)).withColumn("_fixed", F.lit(False))
+    repaired = quality_metrics(repair_bars(requested(True))).withColumn("_fixed", F.lit(True))
     metrics = as_stored.unionByName(repaired)
     j = req.join(metrics, (req["file_name"] == metrics["file_name"]) & (req["fix"] == metrics["_fixed"]), "left").drop(
         metrics["file_name"]

@@ -10,6 +10,7 @@ was when the run began. Findings never fail a run.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from barlake.operators import quality, validation
 from barlake.plans import store as store_jobs
 from barlake.plans.bar_store import BarStore
 from barlake.plans.sinks import fresh_folder, write_parquet
-from barlake.sources.tables import read_stored_bars, read_table
+from barlake.sources.tables import decoded_path, literal_path, read_stored_bars, read_table
 
 REPORT_TEXT_SCHEMA = T.StructType(
     [
@@ -53,57 +54,61 @@ def report_path(report_root: str, report_out: str) -> str:
 
 
 def write_csv_reports(report: DataFrame, report_root: str) -> list[tuple[int, str, str]]:
-    """Write each request's report (one CSV file with a header) under ``report_root``.
+    """Write each request's report as one CSV file with a header under ``report_root``.
 
-    Returns (check_id, report_out, folder written) for every request that names a path.
+    All reports are written by one job; each file then takes its place in one step, so a reader
+    sees the old report or the new one. If requests name the same path, the one with the highest
+    check_id has it. Returns (check_id, report_out, file) for every request that names a path.
     """
-    text = validation.report_as_text(report.where(F.col("report_out").isNotNull())).cache()
-    try:
-        targets = text.select("check_id", "report_out").distinct().collect()
-        written = []
-        for row in sorted(targets):
-            path = report_path(report_root, row["report_out"])
-            one = text.where(F.col("check_id") == F.lit(row["check_id"])).select(*REPORT_TEXT_SCHEMA.fieldNames())
-            one.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-            written.append((row["check_id"], row["report_out"], path))
-        return written
-    finally:
-        text.unpersist()
+    spark = report.sparkSession
+    wanted = report.where(F.col("report_out").isNotNull())
+    requests = sorted(tuple(r) for r in wanted.select("check_id", "report_out").distinct().collect())
+    if not requests:
+        return []
+    stage = posixpath.join(report_root, f"_unfinished-{uuid.uuid4().hex}")
+    text = validation.report_as_text(wanted).select("check_id", *REPORT_TEXT_SCHEMA.fieldNames())
+    one_file_each = text.repartition("check_id").sortWithinPartitions("check_id", "ticker_file")
+    one_file_each.write.partitionBy("check_id").option("maxRecordsPerFile", 0).option("header", True).option("escape", '"').csv(stage)
+
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    files = hadoop.Path(stage).getFileSystem(conf)
+    context = hadoop.FileContext.getFileContext(files.getUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    written = []
+    for check_id, report_out in requests:
+        (part,) = (f.getPath() for f in files.listStatus(hadoop.Path(stage, f"check_id={check_id}")) if f.getPath().getName().startswith("part-"))
+        path = files.makeQualified(hadoop.Path(report_path(report_root, report_out)))
+        files.mkdirs(path.getParent())
+        context.rename(part, path, overwrite)
+        written.append((check_id, report_out, path.toString()))
+    files.delete(hadoop.Path(stage), True)
+    return written
 
 
 def read_csv_reports(spark: SparkSession, written: list[tuple[int, str, str]]) -> DataFrame:
-    """The written CSV reports read back, with their request's check_id and report_out."""
-    empty = spark.createDataFrame(
-        [], T.StructType([T.StructField("check_id", T.LongType()), T.StructField("report_out", T.StringType())] + REPORT_TEXT_SCHEMA.fields)
-    )
-    out = empty
-    for check_id, report_out, path in written:
-        part = spark.read.schema(REPORT_TEXT_SCHEMA).option("header", True).option("escape", '"').csv(path)
-        out = out.unionByName(
-            part.select(F.lit(check_id).cast("long").alias("check_id"), F.lit(report_out).alias("report_out"), "*")
-        )
-    return out
+    """The written CSV reports read back in one scan, with their request's check_id and report_out."""
+    owners = {path: (path, check_id, report_out) for check_id, report_out, path in written}
+    requests = spark.createDataFrame(list(owners.values()), "path string, check_id bigint, report_out string")
+    fields = REPORT_TEXT_SCHEMA.fieldNames()
+    if not owners:
+        return requests.crossJoin(spark.createDataFrame([], REPORT_TEXT_SCHEMA)).select("check_id", "report_out", *fields)
+    lines = spark.read.schema(REPORT_TEXT_SCHEMA).option("header", True).option("escape", '"').csv([literal_path(p) for p in owners])
+    return lines.withColumn("path", decoded_path(F.col("_metadata.file_path"))).join(requests, "path").select("check_id", "report_out", *fields)
 
 
-def write_back(store: BarStore, report: DataFrame) -> list[str]:
+def write_back(store: BarStore, report: DataFrame) -> DataFrame:
     """Rewrite every existing file requested by a check with fix and write_back, with its repaired rows.
 
-    Returns the rewritten file names, changed or not.
+    Returns the names of the rewritten files, changed or not.
     """
-    targets = report.where(F.col("fix") & F.col("write_back") & F.col("exists")).select(
-        F.col("ticker_file").alias("file_name")
-    ).distinct()
-    names = [r[0] for r in targets.collect()]
-    if not names:
-        return []
-    stored = store.read()
-    repaired = quality.repair_bars(stored.join(targets, "file_name", "left_semi"))
-    return store.replace_files(repaired, names)
+    asked = report.where(F.col("fix") & F.col("write_back") & F.col("exists")).select(F.col("ticker_file").alias("file_name")).distinct()
+    return store.replace_files(quality.repair_bars(store.touched(asked)), asked)
 
 
 def run_validation(
     spark: SparkSession, store: BarStore, checks: DataFrame, files: DataFrame, report_root: str
-) -> tuple[DataFrame, list[tuple[int, str, str]], list[str]]:
+) -> tuple[DataFrame, list[tuple[int, str, str]], DataFrame]:
     """Answer every validation request against ``store``.
 
     The report is computed and persisted first; then CSV reports are written and

@@ -8,9 +8,11 @@ model fixes one, so partition inference or a stray file cannot change a type.
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.schema import FEED_TEXT_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
 
@@ -40,6 +42,16 @@ def read_stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(*STORE_COLUMNS)
 
 
+def literal_path(path: str) -> str:
+    """A path for a reader to take as it is, not as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def decoded_path(path: Column) -> Column:
+    """A path or name from ``_metadata`` as written; there it is percent-encoded, but for plus signs."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 

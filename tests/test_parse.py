@@ -49,5 +49,5 @@ def test_a_file_with_any_name_can_be_emptied(spark, tmp_path, name):
     values = {f: v for f, v in zip(("date", "open", "high", "low", "close", "adj_close", "volume", "ticker", "file_name", "row_pos"), zip(*rows))}
     table = spark.createDataFrame([tuple(values[f][i] for f in STORE_SCHEMA.fieldNames()) for i in range(2)], STORE_SCHEMA)
     store = BarStore(spark, str(tmp_path / "store")).create(table)
-    store.replace_files(table.limit(0), [name])
+    store.replace_files(table.limit(0), table.where(F.col("file_name") == name))
     assert [r.file_name for r in store.read().collect()] == ["OTHER.parquet"]
