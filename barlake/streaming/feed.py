@@ -4,16 +4,17 @@ Feed files land in a folder; each job reads them as a stream with the feed's
 all-text schema and keeps a result table current:
 
 - current bars: one bar per (ticker, date), the highest ``seq`` winning whole,
-  kept in a table partitioned by ticker;
+  kept in a table with a part per ticker;
 - bar store: the stored bars with every landed feed bar merged in, per
-  (file_name, date), kept in a table partitioned by file;
+  (file_name, date), kept in a table with a part per file;
 - quarantine: landed rows that cannot become sound bars, appended once per seq;
 - label counts: per ticker, bars labelled up, down or neither, recomputed for the
   tickers each micro-batch touches.
 
 Merges are "highest version wins" per key, so arrival order and batching do not
-change the result and a replayed batch changes nothing. Restart safety comes from
-the checkpoint folder each job is given.
+change the result and a replayed batch changes nothing. The tables replace whole
+tickers or files in writes that count all at once, and the checkpoint folder that each
+job is given tells which feed files are done, so a job may stop at any moment.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.operators import feed_checks, labels, normalize
 from barlake.operators.ingest import file_for
 from barlake.schema import BAR_COLUMNS, FEED_BAR_SCHEMA, FEED_TEXT_SCHEMA, STORE_COLUMNS, VALUE_COLUMNS
-from barlake.streaming.tables import PartitionedTable
+from barlake.sources.versions import VersionedTable
 
 # The merged store: bar columns per (file_name, date), which side won, and the
 # version that won (row_pos of a stored row, seq of a feed bar).
@@ -75,12 +76,12 @@ def merge_current_bars(existing: DataFrame, batch_bars: DataFrame) -> DataFrame:
     return merged.select(*FEED_BAR_SCHEMA.fieldNames())
 
 
-def current_bars_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, FEED_BAR_SCHEMA, "ticker")
+def current_bars_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, FEED_BAR_SCHEMA, "ticker")
 
 
-def label_counts_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, LABEL_COUNTS_SCHEMA, "ticker")
+def label_counts_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, LABEL_COUNTS_SCHEMA, "ticker")
 
 
 def start_normalize_stream(
@@ -103,19 +104,19 @@ def start_normalize_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_bars = normalize.normalize_feed(batch)
         merged = merge_current_bars(bars.touched(batch_bars), batch_bars)
-        staged = bars.replace_partitions(merged, batch_id)
+        merged_bars = bars.written(bars.replace(merged))
         if counts is not None:
-            labelled = labels.make_labels(staged, price_col="adj_close", horizon=1, epsilon=0.001, tie_cols=())
+            labelled = labels.make_labels(merged_bars, price_col="adj_close", horizon=1, epsilon=0.001, tie_cols=())
             per_ticker = labels.label_counts(labelled).select("ticker", "label", F.col("n").cast("long"))
-            counts.replace_partitions(per_ticker, batch_id)
-            counts.drop_stage(batch_id)
-        bars.drop_stage(batch_id)
+            counts.replace(per_ticker)
+            counts.drop_own_replaced()
+        bars.drop_own_replaced()
 
     return _start(read_feed_stream(spark, landing_path, max_files_per_trigger), handle, checkpoint, available_now, "normalize_feed")
 
 
-def stream_store_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, STREAM_STORE_SCHEMA, "file_name")
+def stream_store_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, STREAM_STORE_SCHEMA, "file_name")
 
 
 def initial_stream_store(stored: DataFrame) -> DataFrame:
@@ -158,14 +159,13 @@ def start_upsert_stream(
     """
     store = stream_store_table(spark, store_path)
     if initial_store is not None and not store.exists():
-        seed = initial_stream_store(initial_store)
-        seed.repartition("file_name").write.partitionBy("file_name").parquet(store_path)
+        store.replace(initial_stream_store(initial_store))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_bars = normalize.normalize_feed(batch).withColumn("file_name", file_for("ticker"))
         merged = merge_into_stream_store(store.touched(batch_bars.select("file_name")), batch_bars)
-        store.replace_partitions(merged, batch_id)
-        store.drop_stage(batch_id)
+        store.replace(merged)
+        store.drop_own_replaced()
 
     return _start(read_feed_stream(spark, landing_path, max_files_per_trigger), handle, checkpoint, available_now, "upsert_store")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import feed_checks, ingest, labels, normalize
 from barlake.schema import BAR_COLUMNS, FEED_BAR_SCHEMA, FEED_TEXT_SCHEMA, STORE_SCHEMA
+from barlake.sources.versions import VersionedTable
 from barlake.streaming import feed as sfeed
 
 
@@ -131,3 +132,30 @@ def test_quarantine_stream(spark, landed):
     want = feed_checks.feed_quarantine(feed)
     assert got.count() == 4
     assert _same(got, want)
+
+
+def test_a_stop_while_the_store_is_seeded_or_merged(spark, landed, monkeypatch):
+    root, _, rows, early, _ = landed
+    folder = os.path.join(root, "landing-stopped")
+    _land(spark, early[0], folder, "first")
+    stored = spark.createDataFrame([(f"{t}.parquet", 0, datetime(2019, 12, 31), 1.0, 1.0, 1.0, 1.0, 1.0, 5, t) for t in ("AAPL", "OLD")], STORE_SCHEMA)
+    out, ck = os.path.join(root, "out-stopped"), os.path.join(root, "ck-stopped")
+
+    def start():
+        sfeed.start_upsert_stream(spark, folder + "/*", out, ck, initial_store=stored, available_now=True).awaitTermination()
+
+    commit, commits = VersionedTable._commit, []
+
+    def stop(table, *args):
+        commits.append(args)
+        if len(commits) in (1, 3):
+            raise RuntimeError("stopped")
+        commit(table, *args)
+
+    monkeypatch.setattr(VersionedTable, "_commit", stop)
+    for _ in range(2):  # once amid seeding, once amid the first merge
+        with pytest.raises(Exception, match="stopped"):
+            start()
+    start()
+    got = sfeed.stream_store_table(spark, out).read().select("file_name", *BAR_COLUMNS, "from_feed")
+    assert _same(got, ingest.upsert_bars(stored, normalize.normalize_feed(spark.createDataFrame(early[0], FEED_TEXT_SCHEMA))))
