@@ -4,10 +4,9 @@ A plain ``Window.partitionBy(ticker).orderBy(date)`` sends every row of a ticker
 one task, so one busy ticker (or the whole table, when there is no group) becomes
 one task. These operators split each series into *buckets*: consecutive ranges
 of the order that a monotone bucket expression (for example the month of the bar
-date) assigns. Per-bucket windows do the bulk of the work; a small table of
-bucket counts gives every bucket its offset within its series, and the few rows
-whose neighbour lies in another bucket are resolved by an equi-join on the global
-position, which hashes evenly however large one series is.
+date) assigns. Per-bucket windows do the bulk of the work. Positions add a small
+table of bucket counts, which gives every bucket its offset within its series;
+shifts add a window over the few rows whose neighbour may lie in another bucket.
 """
 
 from __future__ import annotations
@@ -71,7 +70,7 @@ def with_positions(
 def shift_within(
     df: DataFrame,
     group_cols: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     order: Sequence[Column],
     value_cols: Sequence[str],
     h: int,
@@ -81,41 +80,34 @@ def shift_within(
 
     Same result as ``F.lead(c, h)`` over ``Window.partitionBy(group).orderBy(order)``;
     rows without such a neighbour get NULL. Group columns must not be NULL.
-    ``bucket`` must be non-decreasing in ``order`` within a group.
+    ``bucket`` must be non-decreasing in ``order`` within a group. Without one, buckets are
+    ranges of equal size that Spark samples from the rows, so they stay even when most rows
+    share a date; that takes a shuffle more.
+
+    The input is read once. A first window shifts rows within their bucket. The rows within ``h``
+    of a bucket's edges then form a short series of their own, in which those without a
+    neighbour in their bucket are exactly as far from it as in the whole.
     """
-    group_cols = list(group_cols)
     value_cols = list(value_cols)
     if h == 0:
         return df.select("*", *[F.col(c).alias(prefix + c) for c in value_cols])
+    if bucket is None:
+        keyed = df.repartitionByRange(*group_cols, *order).withColumn("_b", F.spark_partition_id())
+    else:
+        keyed = df.withColumn("_b", bucket)
 
-    keyed = df.withColumn("_b", bucket)
-    w = Window.partitionBy(*group_cols, "_b").orderBy(*order)
-    wn = Window.partitionBy(*group_cols, "_b")
-    windowed = keyed.select(
+    within = Window.partitionBy(*group_cols, "_b")
+    placed = keyed.select(
         "*",
-        F.row_number().over(w).alias("_i"),
-        F.count(F.lit(1)).over(wn).alias("_n"),
-        *[F.lead(c, h).over(w).alias(prefix + c) for c in value_cols],
-    )
-    # Rows whose neighbour is inside their own bucket are done by the window.
-    inside = (F.col("_i") + F.lit(h) >= 1) & (F.col("_i") + F.lit(h) <= F.col("_n"))
-    done = windowed.where(inside)
-
-    # Rows near a bucket edge look their neighbour up by position. The neighbour is
-    # within |h| rows of the edge of its own bucket, so only those rows are candidates.
-    offsets = _bucket_offsets(keyed, group_cols).drop("_bn")
-    edge = windowed.where(~inside).drop(*[prefix + c for c in value_cols])
-    edge = edge.join(offsets, [*group_cols, "_b"], "left").withColumn(
-        "_target", F.col("_off") + F.col("_i") - 1 + F.lit(h)
-    )
-    if h > 0:
-        cand = windowed.where(F.col("_i") <= F.lit(h))
-    else:
-        cand = windowed.where(F.col("_i") > F.col("_n") + F.lit(h))
-    cand = cand.join(offsets, [*group_cols, "_b"], "left").select(
-        *group_cols,
-        (F.col("_off") + F.col("_i") - 1).alias("_target"),
-        *[F.col(c).alias(prefix + c) for c in value_cols],
+        F.row_number().over(within.orderBy(*order)).alias("_i"),
+        F.count(F.lit(1)).over(within).alias("_n"),
+        *[F.lead(c, h).over(within.orderBy(*order)).alias(prefix + c) for c in value_cols],
     )
-    resolved = edge.join(cand, [*group_cols, "_target"], "left").drop("_target", "_off")
-    return done.unionByName(resolved).drop("_b", "_i", "_n")
+    target = F.col("_i") + F.lit(h)
+    inside = (target >= 1) & (target <= F.col("_n"))
+    edge = (F.col("_i") <= abs(h)) | (F.col("_i") > F.col("_n") - abs(h))
+    # Other rows keep their bucket here, so only edges of a group come together.
+    placed = placed.withColumn("_e", F.when(~edge, F.col("_b")))
+    edges = Window.partitionBy(*group_cols, "_e").orderBy("_b", "_i")
+    shifted = [F.when(inside, F.col(prefix + c)).otherwise(F.lead(c, h).over(edges)).alias(prefix + c) for c in value_cols]
+    return placed.select(*df.columns, *shifted)

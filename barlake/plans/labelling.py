@@ -1,7 +1,7 @@
 """Labelling jobs: forward log returns and up/down/dead-zone labels.
 
-Series are split into monthly buckets of bar dates, so no ticker -- and, for the
-ungrouped series, not the whole store -- is ever sorted inside one task.
+Series are split into yearly buckets of bar dates, and the ungrouped series into even
+ranges of its rows, so neither a ticker nor the whole store is ever sorted inside one task.
 """
 
 from __future__ import annotations

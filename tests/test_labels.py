@@ -170,3 +170,32 @@ def test_no_single_partition_window(spark):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate(keys=[_b" in lines[i + 1], lines[i + 1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_one_series_on_a_single_date_uses_many_tasks(spark):
+    """Made-up bars that all share one date, or have none, are still shifted in order and by several tasks."""
+    from pyspark.sql import functions as F
+
+    from barlake.operators.sequence import shift_within
+
+    rows = spark.range(20_000).select(F.when(F.col("id") < 15_000, F.lit("2020-01-02").cast("timestamp_ntz")).alias("date"), F.col("id").alias("row_pos"))
+    order = [F.col("date").asc_nulls_last(), F.col("row_pos").asc()]
+    for h in (1, 3, -2):
+        shifted = shift_within(rows.repartition(4), [], None, order, ["row_pos"], h, prefix="to_")
+        assert shifted.where(~F.col("to_row_pos").eqNullSafe(F.when((F.col("row_pos") + h).between(0, 19_999), F.col("row_pos") + h))).count() == 0
+    # Spark joins small ranges; as many rows as these get a task each only without that.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = shift_within(rows, [], None, order, ["row_pos"], 1).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 2 and max(t["count"] for t in tasks) < 15_000
+
+
+def test_source_is_scanned_once_for_labels_and_reports(spark, sf001):
+    from barlake.operators import labels, quality
+    from barlake.sources.tables import read_stored_bars
+
+    stored = read_stored_bars(spark, sf001)
+    for frame in (labels.make_labels(stored), quality.quality_metrics(stored), quality.gap_list(stored)):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
