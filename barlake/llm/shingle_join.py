@@ -8,10 +8,11 @@ enough. The rest are its long lists. They are never merged: a binary search in t
 partner's sorted shingles tells which of them hold it, for those partners only that met.
 
 Documents with equal sets are one node from the start. Before all pairs within lists are
-counted, every node is tried with the few that stand at the ends of many of its lists;
-what links there is one component. So a group of thousands of near copies costs a few
-trials for each copy, not one for each pair of them. Pairs across components are then all
-counted and, where they may reach the threshold, tried: no link between components is lost.
+counted, every node is tried with one that stands at the end of many of its lists; what
+links there is one component, and components are tried in the same way. So a group of
+thousands of near copies costs a trial or two for each copy, not one for each pair of them.
+Pairs across components are then all counted and, where they may reach the threshold,
+tried: no link between components is lost.
 
 Words are lower-cased (A-Z) runs of anything but ASCII white space. A text of one to four
 words is one shingle. A null or empty text has none and links with nothing. Repeated
@@ -22,10 +23,11 @@ other but never names a component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
@@ -33,14 +35,12 @@ from barlake.llm.words import SPACED, chunks, combine, mix, runs_within, word_bo
 from barlake.plans.sinks import write_job_table
 
 WIDTH = 5
-#: A shingle is common if it makes up more than this share of all; so there are at most a million of them.
-COMMON_SHARE = 2.0**-20
-#: Bytes of text in which repeated shingles are looked for at once.
+#: Bytes of text whose shingles are counted at once.
 COUNTED_BYTES = 32 << 20
 
-_KEY_BITS = 58
-#: Numbers whose bits turn the order of nodes.
-_ORDERS = (0, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C, 0x6996699669966996)
+_BUCKET_BITS, _SLICE_BITS, _KEY_BITS = 24, 16, 58
+#: Numbers whose bits turn the order of components, one for each round of trials.
+_ORDERS = (0, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -89,18 +89,21 @@ def describe_shingles(text: Column) -> Column:
     return F.arrow_udf(_describe, "struct<node: bigint, n_shingles: bigint>")(text)
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts near one another hold, and how many hold them."""
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts shingles fall into each bucket, as rows of one slice of buckets with positions and counts."""
     waiting: list[np.ndarray] = []
     size = 0
 
     def counted() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_pydict({"shingle": values[counts > 1].view(np.int64), "texts": counts[counts > 1]})
+        buckets, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        slices = np.unique(buckets >> _SLICE_BITS)
+        edges = np.searchsorted(buckets, slices << _SLICE_BITS).tolist() + [len(buckets)]
+        parts = [(buckets[a:b].astype(np.uint16).tobytes(), counts[a:b].astype(np.uint32).tobytes()) for a, b in zip(edges, edges[1:])]
+        return pa.RecordBatch.from_pydict({"slice": slices.astype(np.int32), "at": pa.array([p for p, _ in parts], pa.binary()), "texts": pa.array([c for _, c in parts], pa.binary())})
 
     for batch in batches:
         for _, _, data, offsets in chunks(batch.column(0)):
-            waiting.append(_distinct(*shingles(data, offsets))[0])
+            waiting.append((_distinct(*shingles(data, offsets))[0] >> np.uint64(64 - _BUCKET_BITS)).astype(np.uint32))
             size += len(data)
             if size >= COUNTED_BYTES:
                 yield counted()
@@ -109,29 +112,39 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
+def _slice_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The levels of each slice, whose rows come one after the other."""
+    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("slice", "at", "texts"))))
+    for number, parts in groupby(rows, lambda row: row[0]):
+        total = np.zeros(1 << _SLICE_BITS, np.int64)
+        for _, at, texts in parts:
+            total[np.frombuffer(at, np.uint16)] += np.frombuffer(texts, np.uint32)
+        levels = np.minimum(2 * np.log2(np.maximum(total, 1)), 63).astype(np.uint8)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array([number], pa.int32()), "levels": [levels.tobytes()]})
+
+
 class Order:
-    """The order of shingles: the more common, the later, and by hash among equals."""
+    """The order of shingles: the more common their bucket, the later, and by hash among equals."""
 
-    def __init__(self, shingle: np.ndarray, texts: np.ndarray):
-        by_hash = np.argsort(shingle)
-        self.common = shingle[by_hash]
-        self.level = np.minimum(np.log2(np.maximum(texts[by_hash], 1)) + 1, 63).astype(np.uint64)
+    def __init__(self, slices: dict[int, bytes]):
+        self.levels = np.zeros(1 << _BUCKET_BITS, np.uint8)
+        for number, levels in slices.items():
+            self.levels[number << _SLICE_BITS : (number + 1) << _SLICE_BITS] = np.frombuffer(levels, np.uint8)
 
     def keys(self, values: np.ndarray) -> np.ndarray:
         """A number for each shingle that stands for it and sorts in this order."""
-        keys = values >> np.uint64(64 - _KEY_BITS)
-        if len(self.common):
-            at = np.minimum(np.searchsorted(self.common, values), len(self.common) - 1)
-            found = self.common[at] == values
-            keys[found] |= self.level[at[found]] << np.uint64(_KEY_BITS)
-        return keys
+        levels = self.levels[values >> np.uint64(64 - _BUCKET_BITS)].astype(np.uint64)
+        return (values & np.uint64((1 << _KEY_BITS) - 1)) | (levels << np.uint64(_KEY_BITS))
 
 
-def common_shingles(texts: DataFrame, total: int) -> Order:
-    """The order by the shingles that are common among ``total`` ones in these texts. Their number is bounded by ``COMMON_SHARE``."""
-    found = texts.mapInArrow(_repeated, "shingle bigint, texts bigint").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    table = found.where(F.col("texts") > max(4.0, total * COMMON_SHARE)).toPandas()
-    return Order(table.shingle.to_numpy(np.int64).view(np.uint64), table.texts.to_numpy(np.float64))
+def shingle_order(texts: DataFrame) -> Order:
+    """The order by how many of all texts hold a shingle, estimated in 2**24 buckets, so its size is always the same.
+
+    Any fixed order finds the same links. A good one keeps passages that many texts share out of the short lists.
+    """
+    counts = texts.mapInArrow(_bucket_counts, "slice int, at binary, texts binary")
+    levels = counts.repartition("slice").sortWithinPartitions("slice").mapInArrow(_slice_levels, "slice int, levels binary")
+    return Order({row["slice"]: bytes(row["levels"]) for row in levels.collect()})
 
 
 def _short_lists(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa.RecordBatch]:
@@ -197,29 +210,35 @@ def _may_link(a: Column, b: Column, times: Column) -> Column:
     return (10 * F.least(a, b) >= 8 * F.greatest(a, b)) & (times >= needed)
 
 
-def _trials(lists: DataFrame) -> DataFrame:
-    """For every node, those nodes at the ends of its lists that share a quarter of its short lists.
+def _in_components(lists: DataFrame, components: DataFrame | None) -> DataFrame:
+    """The lists with the component of each node; a node without links is one of its own."""
+    if components is None:
+        return lists.withColumn("component", F.col("node"))
+    return lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    A list's ends are its first and last node in each of a few orders. So there are a few
-    trials for each node, whatever the length of its lists.
+
+def _trials(lists: DataFrame, turn: int) -> DataFrame:
+    """For every component at most one pair with another: that which meets most often.
+
+    Partners are the nodes at the ends of a list, where components stand in an order of this
+    turn. So there are a few meetings for each entry and one trial for each component, whatever
+    the length of lists. Only partners that share a quarter of a node's short lists are tried.
     """
-    turned = [F.col("node").bitwiseXOR(F.lit(order)) for order in _ORDERS]
-    found = [(end(node).alias(f"{i}_{end.__name__}"), order) for i, (node, order) in enumerate(zip(turned, _ORDERS)) for end in (F.min, F.max)]
-    ends = lists.groupBy("shingle").agg(*(column for column, _ in found))
-    names = ends.columns[1:]
-    ends = ends.select("shingle", F.array_distinct(F.array(*(F.col(n).bitwiseXOR(F.lit(order)) for n, (_, order) in zip(names, found)))).alias("ends"))
-    met = lists.join(ends, "shingle").select("node", "size", F.explode("ends").alias("end")).where("node != end")
-    times = met.groupBy("node", "size", "end").agg(F.count("*").alias("times"))
+    place = F.struct(F.col("component").bitwiseXOR(F.lit(turn)).alias("place"), "component", "node")
+    whole = Window.partitionBy("shingle")
+    ended = lists.select("node", "size", "component", F.array(F.min(place).over(whole), F.max(place).over(whole)).alias("ends"))
+    met = ended.select("node", "size", "component", F.explode("ends").alias("end")).where("component != end.component")
+    times = met.groupBy("component", "node", "size", F.col("end.node").alias("end")).agg(F.count("*").alias("times"))
     often = times.where(4 * F.col("times") >= F.col("size") - F.ceil(4 * F.col("size") / 5) + 1)
-    return often.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    best = often.groupBy("component").agg(F.max(F.struct(F.col("times") / F.col("size"), "node", "end")).alias("best"))
+    return best.select(F.least("best.node", "best.end").alias("a"), F.greatest("best.node", "best.end").alias("b")).distinct()
 
 
-def _across(lists: DataFrame, components: DataFrame) -> DataFrame:
+def _across(lists: DataFrame) -> DataFrame:
     """Pairs from different components that meet in enough short lists to reach the threshold."""
-    placed = lists.select("shingle", "node", "size").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = write_job_table(placed, "shingle-lists")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
-    open_lists = placed.join(mixed, "shingle")
+    whole = Window.partitionBy("shingle")
+    ends = lists.select("*", F.min("component").over(whole).alias("x"), F.max("component").over(whole).alias("y"))
+    open_lists = write_job_table(ends.where("x != y").drop("x", "y"), "shingle-open-lists")
     a, b = (open_lists.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component"))) for side in "ab")
     smaller_first = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("node_a") < F.col("node_b")))
     met = a.join(b, "shingle").where(smaller_first & (F.col("component_a") != F.col("component_b")) & (10 * F.col("size_a") >= 8 * F.col("size_b")))
@@ -237,14 +256,20 @@ def _placed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     members = write_job_table(rows.select("doc_id", "row_key", describe_shingles(F.col("text")).alias("set")).select("doc_id", "row_key", "set.*"), "shingle-nodes")
 
     texts = rows.select("text")
-    order = common_shingles(texts, members.agg(F.sum("n_shingles")).first()[0] or 0)
+    order = shingle_order(texts)
     entries = texts.mapInArrow(lambda batches: _short_lists(batches, order), "shingle bigint, node bigint, size int")
-    shared = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
-    lists = write_job_table(entries.join(shared, "shingle"), "shingle-lists")
-
-    near = _links(_trials(lists), members, rows)
-    far = _links(_across(lists, connected_components(near)), members, rows)
-    components = connected_components(near.unionByName(far))
+    # A list of one node links nothing; copies of a text are one node.
+    whole = Window.partitionBy("shingle")
+    held = entries.select("*", F.min("node").over(whole).alias("low"), F.max("node").over(whole).alias("high"), F.lag("node").over(whole.orderBy("node")).alias("before"))
+    lists = write_job_table(held.where("low < high and (before is null or before != node)").select("shingle", "node", "size"), "shingle-lists")
+
+    links, components = None, None
+    for turn in _ORDERS:
+        found = _links(_trials(_in_components(lists, components), turn), members, rows)
+        links = found if links is None else links.unionByName(found)
+        components = connected_components(links)
+    far = _links(_across(_in_components(lists, components)), members, rows)
+    components = connected_components(links.unionByName(far))
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return write_job_table(placed, "shingle-components")
 

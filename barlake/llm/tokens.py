@@ -68,12 +68,24 @@ def _counter(version: str, shared: Broadcast) -> Callable[[list[str]], list[int]
     if name.endswith(".model"):
         pieces = SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
-    if ranked := _ranked_encoding(json.loads(content)):
-        return lambda texts: [len(ranked.encode(t, allowed_special="all")) for t in texts]
-    tokenizer = Tokenizer.from_str(content.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [len(tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+    ranked = _ranked_encoding(json.loads(content))
+
+    @functools.cache
+    def library() -> Tokenizer:
+        tokenizer = Tokenizer.from_str(content.decode())
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def count(text: str) -> int:
+        try:
+            if ranked:
+                return len(ranked.encode(text, allowed_special="all"))
+        except ValueError:  # tiktoken can't cut a run of about a million white-space characters
+            pass
+        return len(library().encode(text, add_special_tokens=False))
+
+    return lambda texts: [count(t) for t in texts]
 
 
 def _read_cache(spark: SparkSession, path: str, version: str) -> DataFrame:

@@ -31,6 +31,8 @@ SAMPLE_ROWS = 16_384
 STEMS = (4, 5, 6, 7)
 #: Features count per so many words of their text; a text of fewer than SHORT words counts as one of SHORT.
 PER_WORDS, SHORT = 50.0, 25
+#: Bytes of text whose features are made at once; they take some hundred times as much memory.
+_AT_ONCE = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def _fit_batches(batches: Iterator[pa.RecordBatch], settings: Settings) -> Itera
     labels: list[float] = []
     for batch in batches:
         labels += batch.column("label").to_pylist()
-        for first, last, data, offsets in chunks(batch.column("text")):
+        for first, last, data, offsets in chunks(batch.column("text"), _AT_ONCE):
             owners, coordinates, values = _values(*_features(data, offsets))
             edges = np.searchsorted(owners, np.arange(1, last - first))
             texts += zip(np.split(coordinates.astype(np.int32), edges), np.split(values.astype(np.float32), edges))
@@ -144,7 +146,7 @@ def _score(texts: pa.Array, model: Model) -> pa.Array:
     table[model.coordinates] = model.weights
     telling = table != 0
     odds = np.full(len(texts), model.bias)
-    for first, last, data, offsets in chunks(texts):
+    for first, last, data, offsets in chunks(texts, _AT_ONCE):
         owners, coordinates, counts = _features(data, offsets)
         kept = telling[coordinates]
         owners, coordinates, values = _values(owners[kept], coordinates[kept], counts)

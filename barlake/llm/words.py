@@ -22,7 +22,7 @@ _MASK = (1 << 64) - 1
 _RATIO = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 20
 #: Bytes of text that the functions of this package work on at once.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def _separators(pattern_bytes: set[int]) -> np.ndarray:

@@ -249,3 +249,16 @@ def test_toxicity_learns_a_word(spark, empty):
     assert all(0 <= r.score <= 1 for r in scored)
     nothing = toxicity.train_on_labels(empty, labelled.select("doc_id", "toxic").limit(0))
     assert labelled.select(toxicity.toxicity(nothing, F.col("text")).alias("s")).where("s != 0").count() == 0
+
+
+def test_very_long_runs_of_digits_and_white_space(spark):
+    import os
+
+    digits = spark.createDataFrame([(1, "7" * 1_000_000 + " 10.0.0.1 "), (2, "1." * 200_000)], "doc_id bigint, text string")
+    found = {r.doc_id: [(s.kind, s.start) for s in r.found] for r in pii.find_personal_data(digits).collect()}
+    assert found[1] == [("ip", 1_000_001)] and len(found[2]) == 50_000
+    spaces = spark.createDataFrame([(1, "a" + " " * 1_100_000), (2, "a b")], "doc_id bigint, text string")
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+    if os.path.exists(path):
+        counts = {r.doc_id: r.n_tokens for r in tokens.count_tokens(spaces, path).collect()}
+        assert counts[2] == 2 and counts[1] == len(tokens.Tokenizer.from_file(path).encode("a" + " " * 1_100_000, add_special_tokens=False))
