@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.operators import quality
 from barlake.sources.tables import read_stored_bars, read_table
 
 
+def store_compaction_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bar file, the data files that merges left in its folder, and whether to write them as one."""
+    parts = read_table(spark, base_dir, "store_parts")
+    # A data file lies directly in a bar file's folder; hidden files, markers and unfinished parts don't count.
+    data = parts.where(F.col("path").rlike(r"^(?![._])[^/]*\.parquet/(?![._])[^/]*\.parquet\z"))
+    sizes = data.groupBy(F.split("path", "/")[0].alias("file_name")).agg(F.count(F.lit(1)).alias("parts"), F.sum("size_bytes").alias("bytes"))
+    return sizes.withColumn("compact", F.col("parts") > 1)
+
+
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten data-quality metrics for every listed bar file, on its rows as stored."""
     return quality.quality_report(read_stored_bars(spark, base_dir), read_table(spark, base_dir, "store_files"))
@@ -227,3 +237,12 @@ SELECT count(*) AS files, CAST(coalesce(sum(row_count), 0) AS BIGINT) AS rows,
        count(*) FILTER (WHERE gaps_gt3_days > 0) AS files_with_gaps
 FROM ({QUALITY_REPORT_SQL}) r
 """
+
+# store_compaction_plan: data files directly in each bar file's folder.
+STORE_COMPACTION_PLAN_SQL = """
+SELECT file_name, count(*) AS parts, CAST(sum(size_bytes) AS BIGINT) AS bytes, count(*) > 1 AS compact
+FROM (SELECT split_part(path, '/', 1) AS file_name, split_part(path, '/', 2) AS part, size_bytes
+      FROM store_parts WHERE len(path) - len(replace(path, '/', '')) = 1) p
+WHERE file_name LIKE '%.parquet' AND part LIKE '%.parquet' AND left(file_name, 1) NOT IN ('.', '_') AND left(part, 1) NOT IN ('.', '_')
+GROUP BY file_name
+"""
