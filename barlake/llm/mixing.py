@@ -25,8 +25,10 @@ from barlake.plans.sinks import write_job_table
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3.0
-#: Ranges into which a source's keys are cut; the last step orders one range of each source.
-KEY_RANGES = 16384
+#: Ranges into which keys one unit apart are cut; the last step orders one range of each source.
+KEY_RANGES = 8192
+#: How likely labelled-bad and unlabelled documents are drawn, next to good ones.
+BAD_WEIGHT, UNKNOWN_WEIGHT = 0.1, 0.9
 
 
 def rotating_weights(position: Column) -> Column:
@@ -59,9 +61,20 @@ def source_targets(sizes: DataFrame, weight: Callable[[Column], Column] = rotati
 
 
 def _sampling_key(seed: int, doc_id: Column, text: Column, quality: Column) -> Column:
-    """An exponential number over the quality weight, brought to 0 to 1 without changing the order."""
+    """The logarithm of an exponential number over the quality weight, which keeps the order of any weights apart."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    return 1 - F.exp(F.log(uniform) / quality)
+    return F.log(-F.log(uniform)) - F.log(quality)
+
+
+def with_quality(documents: DataFrame, labels: DataFrame, column: str = "quality_weight", doc_id: str = "doc_id", quality: str = "quality") -> DataFrame:
+    """The documents with a weight by their label: 1 if good, ``BAD_WEIGHT`` if bad, ``UNKNOWN_WEIGHT`` without one.
+
+    A document with several labels counts as the worst of them.
+    """
+    known = labels.where(F.col(quality).isNotNull()).groupBy(F.col(doc_id).alias("labelled_")).agg(F.min(quality).alias("quality_"))
+    weight = F.when(F.col("quality_") > 0, 1.0).when(F.col("quality_") <= 0, BAD_WEIGHT).otherwise(UNKNOWN_WEIGHT)
+    joined = documents.join(known, documents[doc_id] == known["labelled_"], "left").withColumn(column, weight)
+    return joined.drop("labelled_", "quality_")
 
 
 class Mix:
@@ -78,7 +91,7 @@ class Mix:
         source: str = "source",
     ):
         """``quality`` names a column of positive weights per document; null, and no column, count as 1."""
-        self.weight, self.most_epochs = weight, most_epochs
+        self.weight, self.most_epochs, self.quality = weight, most_epochs, quality
         quality_weight = F.coalesce(F.col(quality), F.lit(1.0)) if quality else F.lit(1.0)
         self.size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
         self.key = _sampling_key(seed, F.col(doc_id), F.col(text), quality_weight)
@@ -112,7 +125,7 @@ class Mix:
         fits = keys.withColumn("running", running).where(F.col("running") <= F.col("rest"))
         cuts = fits.groupBy("source").agg(F.max("key").alias("key"), F.max("running").alias("running"))
         # Where no key of the last range fits, the cut lies at the range's lower end.
-        cut = F.coalesce(F.col("key"), F.col("last_range") / KEY_RANGES - F.lit(2.0**-60))
+        cut = F.coalesce(F.col("key"), F.col("last_range") / KEY_RANGES - F.lit(1e-13))
         gap = F.col("rest") - F.coalesce(F.col("running"), F.col("before"))
         closed = write_job_table(_with_source(last, cuts, "left").select("source", cut.alias("cut"), gap.alias("gap")), "mix-cuts")
 
@@ -146,9 +159,10 @@ def mix_sources(documents: DataFrame, mix: Mix | None = None) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, mix: Mix | None = None) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with its columns as they were."""
+    """The mix itself: every document as often as it is taken, with its columns as they were, but for the quality weight."""
     mix = mix or Mix()
     plan = mix.plan(mix.measure(documents)).select("source", "epochs", "cut", "extra")
-    whole = documents.select(F.struct(*documents.columns).alias("row"), mix.source.alias("source"), mix.key.alias("key"))
+    columns = [c for c in documents.columns if c != mix.quality]
+    whole = documents.select(F.struct(*columns).alias("row"), mix.source.alias("source"), mix.key.alias("key"))
     times = _with_source(whole, plan).select("row", _times().alias("times"))
     return times.where("times > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")

@@ -262,3 +262,44 @@ def test_very_long_runs_of_digits_and_white_space(spark):
     if os.path.exists(path):
         counts = {r.doc_id: r.n_tokens for r in tokens.count_tokens(spaces, path).collect()}
         assert counts[2] == 2 and counts[1] == len(tokens.Tokenizer.from_file(path).encode("a" + " " * 1_100_000, add_special_tokens=False))
+
+
+def test_quality_weights_decide_what_is_drawn(spark):
+    rows = [(i, "w " * 10, "en", ("a", "b")[i % 2], 20, "x") for i in range(4000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 4 < 2), 0) for i in range(4000)], "doc_id bigint, quality int, toxic int")
+    weighed = mixing.with_quality(docs, labels)
+    # Source a gets two thirds of its size and b four thirds.
+    found = mixing.mix_sources(weighed, mixing.Mix(quality="quality_weight")).collect()
+    taken = Counter((r.doc_id % 2, r.doc_id % 4 < 2) for r in found for _ in range(r.times))
+    assert taken[0, True] > 1.5 * taken[0, False] and taken[1, True] > 1.3 * taken[1, False]
+    small = mixing.mix_sources(weighed.withColumn("quality_weight", F.lit(0.01)), mixing.Mix(quality="quality_weight")).collect()
+    for mix in (found, small):
+        for source in (0, 1):
+            of = [r for r in mix if r.doc_id % 2 == source]
+            assert sum(r.size * r.times for r in of) == pytest.approx(of[0].target, abs=10)
+    assert mixing.mixed_documents(weighed, mixing.Mix(quality="quality_weight")).columns == docs.columns
+
+
+def test_pipeline_on_a_small_folder(spark, tmp_path):
+    """Made-up documents: copies, a benchmark passage, a toxic text and an address among clean ones."""
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    texts = {i: " ".join(sentence(rng, 60, 5000)) for i in range(200)}
+    texts |= {i: " ".join(sentence(rng, 50, 5000)) + " vile" * 10 for i in range(200, 260)}
+    passage = " ".join(sentence(rng, 12, 5000))
+    texts |= {300: texts[0], 301: texts[1] + " " + passage, 302: texts[2] + " write to a.b@example.org"}
+    spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts.items()], "doc_id bigint, text string, lang string, source string, n_chars int").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, int(i >= 200)) for i in range(250)], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("b", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    left = []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path)).persist()
+        left.append({r.doc_id for r in docs.collect()})
+    assert not left[0] & set(range(200, 260)) and left[0] >= set(range(200))
+    assert len(left[1] & {0, 300}) == 1 and len(left[0] - left[1]) <= 3
+    assert 301 not in left[2]
+    assert left[3] == left[2] and left[4] == left[3]
+    assert not docs.where("text like '%example.org%'").count()
