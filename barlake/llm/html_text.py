@@ -7,7 +7,7 @@ scores come from labelled pages, those that mark their content with ``article``
 by how often it stands outside. Pages without such marks get the same scores.
 
 Elements that declare themselves furniture (menus, footers, adverts, forms, reader
-comments and so on, by tag, role or class name) are a kind of block of their own. Blocks
+comments and so on, by tag, role or whole class name) are a kind of block of their own. Blocks
 of kinds that are mostly furniture are left out of the text even inside the stretch. Within
 an ``article`` or ``main`` they don't count against it, so a box of links doesn't part it.
 
@@ -46,11 +46,20 @@ _SELF_CLOSING = frozenset("svg math".split())
 #: Elements that hold menus, notices and the like.
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 #: Words in a class, id or role that say the same.
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+_FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|"
+    r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget",
     re.I,
 )
+#: Words that may stand beside them and only tell place, look or part: "site-footer" is a footer, "social-history" isn't furniture.
+_PLAIN_WORD = re.compile(
+    r"area|articles?|bar|block|body|bottom|box|btn|buttons?|center|col|container|content|entry|fixed|form|global|group|header|home|icons?|"
+    r"inner|items?|js|left|links?|lists?|main|media|mobile|outer|overlay|page|panel|policy|posts?|primary|right|row|secondary|section|"
+    r"sidebar|site|slot|small|sticky|stories|story|text|thread|title|top|ui|unit|web|wrap|wrapper|[a-z]?\d*",
+    re.I,
+)
+#: Elements that never hold an article: one that begins within shows that their end tag is missing.
+_WITHOUT_ARTICLES = frozenset("nav menu header".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|=\s*[^\s"'>][^\s>]*|[^=>]+|=)*+)>""")
@@ -75,11 +84,17 @@ class Piece:
     block: int = 0
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a class, id or role, taken as a whole, names page furniture."""
+    others = [word for word in re.split(r"[_-]+", name) if not _FURNITURE_WORD.fullmatch(word)]
+    return others != re.split(r"[_-]+", name) and all(_PLAIN_WORD.fullmatch(word) for word in others)
+
+
 def _furniture(tag: str, attributes: str, in_content: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not in_content:
         return True
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
-    return tag not in ("html", "body", "main", "article") and bool(_FURNITURE_NAME.search(names) or _HIDDEN.search(attributes))
+    return tag not in ("html", "body", "main", "article") and (any(map(_names_furniture, names.split())) or bool(_HIDDEN.search(attributes)))
 
 
 def read_page(page: str) -> Iterator[Piece]:
@@ -109,6 +124,8 @@ def read_page(page: str) -> Iterator[Piece]:
             continue
         if name in BLOCKS:
             block += 1
+        if skipped and not closing and (name == "main" or name == "article" and skipped[0] in _WITHOUT_ARTICLES):
+            skipped = []
         if skipped:
             if name == skipped[0]:
                 skipped = skipped[:-1] if closing else [*skipped, name]

@@ -73,3 +73,17 @@ def test_boxes_inside_an_article_do_not_part_it():
     links = "<ul>" + "<li><a href='/'>More</a></li>" * 10 + "</ul>"
     page = f"<nav>{links}</nav><article><h1>Title</h1><p>A short lead.</p><div class='ad'>Buy</div><p>{'word ' * 50}</p><aside>{links}</aside><p>The end.</p></article><footer>{links}</footer>"
     assert main_text(page, Scores()) == "\n".join(["Title", "A short lead.", " ".join(["word"] * 50), "The end."])
+
+
+def test_names_of_articles_that_hold_a_word_for_furniture():
+    # Pages made up for the test.
+    for part in ("<div class='social-history'>{}</div>", "<section id='notice-periods'>{}</section>", "<div class='related-work intro'>{}</div>"):
+        text = "Long ago people met here every week to talk."
+        assert main_text(f"<article>{part.format(f'<h2>Past</h2><p>{text}</p>')}</article>", Scores()) == f"Past\n{text}", part
+    for name in ("site-footer", "ad", "ad-slot-3", "cookie_banner", "comments-list", "related-posts", "x menu"):
+        assert main_text(f"<article><p>One two</p><div class='{name}'>Three</div></article>", Scores()) == "One two", name
+
+
+def test_an_article_ends_an_unclosed_menu():
+    for menu in ("<nav><a href='/'>Home</a>", "<header><div>Site"):
+        assert main_text(f"<body>{menu}<article><p>One two three.</p></article></body>", Scores()) == "One two three."
