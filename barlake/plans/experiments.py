@@ -54,6 +54,12 @@ def lookback_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def experiment_feature_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable lookback window as log returns relative to its last price, ready for a classifier."""
+    features = ex.window_features(lookback_windows(spark, base_dir))
+    return features.select("experiment_id", "ticker", "date", "split", "features", "label")
+
+
 def universe_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per experiment and universe ticker: whether it has a file and its bar span from the start."""
     return ex.universe_coverage(
@@ -156,3 +162,10 @@ FROM l a JOIN l b
 WHERE a.label IS NOT NULL AND a.lookback >= 1 AND a.rn >= a.lookback
 GROUP BY a.experiment_id, a.ticker, a.date, a.train_end, a.val_end, a.label
 """
+
+# experiment_feature_windows: ln(price / last price) over windows whose prices are all finite and above zero.
+EXPERIMENT_FEATURE_WINDOWS_SQL = f"""
+SELECT experiment_id, ticker, date, split, list_transform("window", lambda p: ln(p / "window"[-1])) AS features, label
+FROM ({LOOKBACK_WINDOWS_SQL}) w
+WHERE len(list_filter("window", lambda p: p IS NOT NULL AND p > 0 AND p < CAST('inf' AS DOUBLE))) = len("window")
+"""
