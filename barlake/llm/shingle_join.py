@@ -5,7 +5,8 @@ least 80 in 100. The search is a T-occurrence search over inverted lists, as Div
 does it. A document's shingles stand in one order for all: rare ones first. Its first
 fifth are its short lists, which are merged by a shuffle: partners must meet there often
 enough. The rest are its long lists. They are never merged: a binary search in the
-partner's sorted shingles tells which of them hold it, for those partners only that met.
+partner's sorted shingles tells which of them hold it, for those partners only that met
+and whose sketches, 64 bytes for each set, don't rule out a link.
 
 Documents with equal sets are one node from the start. Before all pairs within lists are
 counted, every node is tried with one that stands at the end of many of its lists; what
@@ -38,6 +39,9 @@ WIDTH = 5
 #: Bytes of text whose shingles are counted at once.
 COUNTED_BYTES = 32 << 20
 
+#: 64-bit words in the sketch of a set.
+SKETCH_WORDS = 8
+
 _BUCKET_BITS, _SLICE_BITS, _KEY_BITS = 24, 16, 58
 #: Numbers whose bits turn the order of components, one for each round of trials.
 _ORDERS = (0, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C)
@@ -75,18 +79,31 @@ def _nodes(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mix((sums[edges[1:]] - sums[edges[:-1]]) + np.diff(edges).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each set 512 bits, each telling whether an odd number of its shingles fall there."""
+    out = np.zeros((len(edges) - 1, SKETCH_WORDS), np.uint64)
+    filled = np.flatnonzero(np.diff(edges))
+    bits = np.uint64(1) << (values & np.uint64(63))
+    words = (values >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    for word in range(SKETCH_WORDS if len(filled) else 0):
+        out[filled, word] = np.bitwise_xor.reduceat(np.where(words == word, bits, np.uint64(0)), edges[filled])
+    return out.view(np.int64)
+
+
 def _describe(texts: pa.Array) -> pa.Array:
-    """Node and number of shingles of each text; a text without any has no node."""
+    """Node, number of shingles and sketch of each text; a text without any shingle has no node."""
     nodes, sizes = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+    sketches = np.zeros((len(texts), SKETCH_WORDS), np.int64)
     for first, last, data, offsets in chunks(texts):
         values, edges = _distinct(*shingles(data, offsets))
-        nodes[first:last], sizes[first:last] = _nodes(values, edges), np.diff(edges)
-    return pa.StructArray.from_arrays([pa.array(nodes, mask=sizes == 0), pa.array(sizes)], ["node", "n_shingles"])
+        nodes[first:last], sizes[first:last], sketches[first:last] = _nodes(values, edges), np.diff(edges), _sketches(values, edges)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketches.ravel()))
+    return pa.StructArray.from_arrays([pa.array(nodes, mask=sizes == 0), pa.array(sizes), lists], ["node", "n_shingles", "sketch"])
 
 
 def describe_shingles(text: Column) -> Column:
-    """A struct for each text: ``node``, which equal shingle sets share, and ``n_shingles``."""
-    return F.arrow_udf(_describe, "struct<node: bigint, n_shingles: bigint>")(text)
+    """A struct for each text: ``node``, which equal shingle sets share, ``n_shingles`` and ``sketch``."""
+    return F.arrow_udf(_describe, "struct<node: bigint, n_shingles: bigint, sketch: array<bigint>>")(text)
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +208,20 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _links(pairs: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+def _near_enough(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) but for those whose sketches show that too many shingles are in one set only.
+
+    Every bit in which two sketches differ stands for at least one such shingle, and similar sets have
+    at most a ninth of their sizes' sum of them. So no link is lost, and few other pairs need their sets.
+    """
+    a, b = (sketches.select(F.col("node").alias(side), F.struct("n_shingles", "sketch").alias(f"of_{side}")) for side in "ab")
+    differing = sum(F.bit_count(F.col("of_a.sketch")[i].bitwiseXOR(F.col("of_b.sketch")[i])) for i in range(SKETCH_WORDS))
+    return pairs.join(a, "a").join(b, "b").where(9 * differing <= F.col("of_a.n_shingles") + F.col("of_b.n_shingles")).select("a", "b")
+
+
+def _links(pairs: DataFrame, members: DataFrame, sketches: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the pairs of nodes (a, b) whose sets are similar enough."""
-    pairs = write_job_table(pairs, "shingle-pairs")
+    pairs = write_job_table(_near_enough(pairs, sketches), "shingle-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     one_row = write_job_table(wanted.join(members, "node").groupBy("node").agg(F.min("row_key").alias("row_key")).select("row_key"), "shingle-rows")
     sets = rows.join(one_row, "row_key").select(F.arrow_udf(_sorted_sets, "struct<node: bigint, shingles: binary>")("text").alias("set")).select("set.*")
@@ -254,6 +282,8 @@ def _placed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """For every document its id, ``row_key`` (which only rows with equal id and text share), ``n_shingles`` and ``component``, null without words."""
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _row_key(doc_id, text).alias("row_key"))
     members = write_job_table(rows.select("doc_id", "row_key", describe_shingles(F.col("text")).alias("set")).select("doc_id", "row_key", "set.*"), "shingle-nodes")
+    sketches = write_job_table(members.where("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "shingle-sketches")
+    members = members.drop("sketch")
 
     texts = rows.select("text")
     order = shingle_order(texts)
@@ -265,10 +295,10 @@ def _placed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     links, components = None, None
     for turn in _ORDERS:
-        found = _links(_trials(_in_components(lists, components), turn), members, rows)
+        found = _links(_trials(_in_components(lists, components), turn), members, sketches, rows)
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
-    far = _links(_across(_in_components(lists, components)), members, rows)
+    far = _links(_across(_in_components(lists, components)), members, sketches, rows)
     components = connected_components(links.unionByName(far))
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return write_job_table(placed, "shingle-components")

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -303,3 +304,15 @@ def test_pipeline_on_a_small_folder(spark, tmp_path):
     assert 301 not in left[2]
     assert left[3] == left[2] and left[4] == left[3]
     assert not docs.where("text like '%example.org%'").count()
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (0, 1, 60, 60, 0, 900, 2500, 0)]
+    edges = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    sketches = shingle_join._sketches(np.concatenate(sets), edges)
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets):
+            differing = sum((a ^ b).bit_count() for a, b in zip(sketches[i].view(np.uint64).tolist(), sketches[j].view(np.uint64).tolist()))
+            assert differing <= len(np.setxor1d(x, y)) and (i != j or differing == 0)
