@@ -99,12 +99,15 @@ def late_arrivals(feed: DataFrame, lag_days: int = 7) -> DataFrame:
 def approx_distinct_dates(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per ticker: exact distinct deliveries and a HyperLogLog++ estimate of distinct dates.
 
-    Both are mergeable sketches/aggregates, so a ticker with a huge share of the feed
-    is combined map-side. ``rsd`` is the sketch's relative standard deviation.
+    Deliveries and dates are made distinct together, as rows that hold one or the other. So
+    there is one sketch for each ticker, not one for each delivery, and a ticker with a huge
+    share of the feed is combined map-side. ``rsd`` is the sketch's relative standard deviation.
     """
     rows = parse_feed_rows(feed).where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    agg = rows.groupBy("ticker").agg(
-        F.count_distinct("seq").alias("deliveries"),
+    delivery = F.struct("seq", F.lit(None).cast("timestamp_ntz").alias("date"))
+    day = F.struct(F.lit(None).cast("long").alias("seq"), "date")
+    agg = rows.select("ticker", F.inline(F.array(delivery, day))).distinct().groupBy("ticker").agg(
+        F.count("seq").alias("deliveries"),
         F.approx_count_distinct("date", rsd).alias("approx_dates"),
     )
     return agg.select("ticker", F.col("deliveries").cast("long"), F.col("approx_dates").cast("double"))
