@@ -60,18 +60,20 @@ def source_targets(sizes: DataFrame, weight: Callable[[Column], Column] = rotati
     return shares.select("source", F.col("source_size").cast("bigint"), target.cast("double").alias("target"))
 
 
-def _sampling_key(seed: int, doc_id: Column, text: Column, quality: Column) -> Column:
-    """The logarithm of an exponential number over the quality weight, which keeps the order of any weights apart."""
+def _draw(seed: int, doc_id: Column, text: Column) -> Column:
+    """The logarithm of an exponential number; less that of a quality weight it is the sampling key, in order for any weights."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    return F.log(-F.log(uniform)) - F.log(quality)
+    return F.log(-F.log(uniform))
 
 
-def with_quality(documents: DataFrame, labels: DataFrame, column: str = "quality_weight", doc_id: str = "doc_id", quality: str = "quality") -> DataFrame:
+def with_quality(
+    documents: DataFrame, labels: DataFrame, column: str = "quality_weight", doc_id: str = "doc_id", quality: str = "quality", label_id: str | None = None
+) -> DataFrame:
     """The documents with a weight by their label: 1 if good, ``BAD_WEIGHT`` if bad, ``UNKNOWN_WEIGHT`` without one.
 
-    A document with several labels counts as the worst of them.
+    A document with several labels counts as the worst of them. ``label_id`` names the labels' id if it isn't ``doc_id``.
     """
-    known = labels.where(F.col(quality).isNotNull()).groupBy(F.col(doc_id).alias("labelled_")).agg(F.min(quality).alias("quality_"))
+    known = labels.where(F.col(quality).isNotNull()).groupBy(F.col(label_id or doc_id).alias("labelled_")).agg(F.min(quality).alias("quality_"))
     weight = F.when(F.col("quality_") > 0, 1.0).when(F.col("quality_") <= 0, BAD_WEIGHT).otherwise(UNKNOWN_WEIGHT)
     joined = documents.join(known, documents[doc_id] == known["labelled_"], "left").withColumn(column, weight)
     return joined.drop("labelled_", "quality_")
@@ -89,18 +91,29 @@ class Mix:
         doc_id: str = "doc_id",
         text: str = "text",
         source: str = "source",
+        labels: DataFrame | None = None,
     ):
-        """``quality`` names a column of positive weights per document; null, and no column, count as 1."""
-        self.weight, self.most_epochs, self.quality = weight, most_epochs, quality
-        quality_weight = F.coalesce(F.col(quality), F.lit(1.0)) if quality else F.lit(1.0)
+        """``quality`` names a column of positive weights per document; null, and no column, count as 1.
+
+        With ``labels`` instead, documents are weighed by them as ``with_quality`` does, but only
+        after they have been measured, so that their texts are not shuffled for it.
+        """
+        self.weight, self.most_epochs, self.quality, self.labels = weight, most_epochs, quality, labels
         self.size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
-        self.key = _sampling_key(seed, F.col(doc_id), F.col(text), quality_weight)
+        self.draw = _draw(seed, F.col(doc_id), F.col(text))
         self.doc_id, self.source = F.col(doc_id), F.col(source)
 
+    def keyed(self, documents: DataFrame, *columns: Column) -> DataFrame:
+        """The given columns of every document, its source and its sampling key."""
+        own_weight = F.coalesce(F.col(self.quality), F.lit(1.0)) if self.quality else F.lit(1.0)
+        rows = documents.select(*columns, self.source.alias("source"), self.draw.alias("draw_"), own_weight.alias("weight_"), self.doc_id.alias("id_"))
+        if self.labels is not None:
+            rows = with_quality(rows, self.labels, "weight_", doc_id="id_", label_id="doc_id")
+        return rows.withColumn("key", F.col("draw_") - F.log("weight_")).drop("draw_", "weight_", "id_")
+
     def measure(self, documents: DataFrame) -> DataFrame:
         """Id, source, size in words and sampling key of every document, kept as a table."""
-        rows = documents.select(self.doc_id.alias("doc_id"), self.source.alias("source"), self.size.alias("size"), self.key.alias("key"))
-        return write_job_table(rows, "mix-sizes")
+        return write_job_table(self.keyed(documents, self.doc_id.alias("doc_id"), self.size.alias("size")), "mix-sizes")
 
     def plan(self, sizes: DataFrame) -> DataFrame:
         """Per source, what decides about its documents: ``epochs``, ``cut`` and ``extra``.
@@ -163,6 +176,5 @@ def mixed_documents(documents: DataFrame, mix: Mix | None = None) -> DataFrame:
     mix = mix or Mix()
     plan = mix.plan(mix.measure(documents)).select("source", "epochs", "cut", "extra")
     columns = [c for c in documents.columns if c != mix.quality]
-    whole = documents.select(F.struct(*columns).alias("row"), mix.source.alias("source"), mix.key.alias("key"))
-    times = _with_source(whole, plan).select("row", _times().alias("times"))
+    times = _with_source(mix.keyed(documents, F.struct(*columns).alias("row")), plan).select("row", _times().alias("times"))
     return times.where("times > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")

@@ -40,8 +40,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
-    documents = mixing.with_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    mix = mixing.mix_sources(documents, mixing.Mix(quality="quality_weight"))
+    mix = mixing.mix_sources(read_table(spark, folder, "documents"), mixing.Mix(labels=read_table(spark, folder, "labels")))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
 

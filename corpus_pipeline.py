@@ -39,8 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: each document as often as its source's target weight takes it, good ones first."""
-    weighed = mixing.with_quality(docs, read_table(spark, folder, "labels"))
-    return mixing.mixed_documents(weighed, mixing.Mix(quality="quality_weight"))
+    return mixing.mixed_documents(docs, mixing.Mix(labels=read_table(spark, folder, "labels")))
 
 
 STAGES = [

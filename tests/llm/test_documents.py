@@ -280,6 +280,9 @@ def test_quality_weights_decide_what_is_drawn(spark):
             of = [r for r in mix if r.doc_id % 2 == source]
             assert sum(r.size * r.times for r in of) == pytest.approx(of[0].target, abs=10)
     assert mixing.mixed_documents(weighed, mixing.Mix(quality="quality_weight")).columns == docs.columns
+    # Weighed after measuring, the same documents are drawn.
+    assert sorted(mixing.mix_sources(docs, mixing.Mix(labels=labels)).collect()) == sorted(found)
+    assert mixing.mixed_documents(docs, mixing.Mix(labels=labels)).columns == docs.columns
 
 
 def test_pipeline_on_a_small_folder(spark, tmp_path):
