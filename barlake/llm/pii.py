@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.words import release_memory
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id")
 #: Kinds that are reported whatever stands around them.
@@ -27,6 +29,8 @@ BASE_KINDS = KINDS[:4]
 THRESHOLD = 0.5
 #: Characters before and after a span in which context words count.
 CONTEXT = 48
+#: Texts that are Python strings at the same time.
+_AT_ONCE = 256
 
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "national_id": 0.3}
 _BONUS = 0.3
@@ -178,7 +182,11 @@ def _redacted(text: str | None) -> str | None:
 
 
 def _redacted_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([_redacted(t) for t in texts.to_pylist()], pa.string())
+    parts = [pa.array([_redacted(t) for t in texts[at : at + _AT_ONCE].to_pylist()], pa.string()) for at in range(0, len(texts), _AT_ONCE)]
+    redacted = pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+    parts.clear()
+    release_memory()
+    return redacted
 
 
 def redact_text(text: Column) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
-from barlake.llm.words import SPACED, chunks, combine, mix, runs_within, word_bounds, word_hashes
+from barlake.llm.words import SPACED, chunks, combine, mix, release_memory, runs_within, word_bounds, word_hashes
 from barlake.plans.sinks import write_job_table
 
 WIDTH = 5
@@ -113,6 +113,7 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     def counted() -> pa.RecordBatch:
         buckets, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        waiting.clear()
         slices = np.unique(buckets >> _SLICE_BITS)
         edges = np.searchsorted(buckets, slices << _SLICE_BITS).tolist() + [len(buckets)]
         parts = [(buckets[a:b].astype(np.uint16).tobytes(), counts[a:b].astype(np.uint32).tobytes()) for a, b in zip(edges, edges[1:])]
@@ -124,9 +125,10 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             size += len(data)
             if size >= COUNTED_BYTES:
                 yield counted()
-                waiting, size = [], 0
+                size = 0
     if waiting:
         yield counted()
+    release_memory()
 
 
 def _slice_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.words import LETTERS, chunks, combine, mix, word_bounds, word_hashes
+from barlake.llm.words import LETTERS, chunks, combine, mix, release_memory, word_bounds, word_hashes
 
 #: Coordinates that features are hashed to, as a power of 2.
 BITS = 20
@@ -112,6 +112,8 @@ def _fit_batches(batches: Iterator[pa.RecordBatch], settings: Settings) -> Itera
             texts += zip(np.split(coordinates.astype(np.int32), edges), np.split(values.astype(np.float32), edges))
     if texts:
         model = fit(texts, np.array(labels), settings)
+        texts.clear()
+        release_memory()
         coordinates = np.append(model.coordinates, -1)
         yield pa.RecordBatch.from_pydict({"coordinate": coordinates, "weight": np.append(model.weights, model.bias)})
 

@@ -12,6 +12,8 @@ in forty, and then count as one word.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,6 +62,17 @@ def _power_table(length: int, up: bool) -> np.ndarray:
     return _powers[up]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker outlives its tasks. What it keeps for later is missing to the JVM beside it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and where each text begins and ends in them; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -75,7 +88,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Consecutive runs of texts of about ``most`` bytes: first row, row after the last, bytes, offsets.
 
-    A longer text is a run of its own.
+    A longer text is a run of its own. Memory that was freed meanwhile is given back after the last.
     """
     data, offsets = text_bytes(texts)
     first = 0
@@ -83,6 +96,7 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int,
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    release_memory()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

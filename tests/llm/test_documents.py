@@ -7,6 +7,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -319,3 +321,22 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
         for j, y in enumerate(sets):
             differing = sum((a ^ b).bit_count() for a, b in zip(sketches[i].view(np.uint64).tolist(), sketches[j].view(np.uint64).tolist()))
             assert differing <= len(np.setxor1d(x, y)) and (i != j or differing == 0)
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/smaps_rollup"), reason="memory can't be read here")
+def test_reading_texts_gives_freed_memory_back():
+    code = """
+import re
+import numpy as np, pyarrow as pa
+from barlake.llm.words import chunks
+def held():
+    return int(re.search(r"Anonymous:\\s+(\\d+)", open("/proc/self/smaps_rollup").read())[1]) >> 10
+parts = [np.ones(8_000) for _ in range(4_000)]
+last = np.ones(8_000)  # lies behind the others, which keeps their memory from shrinking by itself
+del parts
+before = held()
+list(chunks(pa.array(["one text", None])))
+print(before - held())
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+    assert int(done.stdout) > 150
