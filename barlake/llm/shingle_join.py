@@ -6,14 +6,15 @@ does it. A document's shingles stand in one order for all: rare ones first. Its
 fifth are its short lists, which are merged by a shuffle: partners must meet there often
 enough. The rest are its long lists. They are never merged: a binary search in the
 partner's sorted shingles tells which of them hold it, for those partners only that met
-and whose sketches, 64 bytes for each set, don't rule out a link.
+often enough and whose sketches, 64 bytes for each set, don't rule out a link.
 
-Documents with equal sets are one node from the start. Before all pairs within lists are
-counted, every node is tried with one that stands at the end of many of its lists; what
-links there is one component, and components are tried in the same way. So a group of
-thousands of near copies costs a trial or two for each copy, not one for each pair of them.
-Pairs across components are then all counted and, where they may reach the threshold,
-tried: no link between components is lost.
+Documents with equal sets are one node from the start. Groups of near copies are not compared
+pair by pair either. Each node is first compared with a center, the least altered node that it
+meets, and those with one center are a cell. Most links of a group are found there. Which others
+are possible within a cell tell the shingles that a node doesn't share with its center: two
+altered copies are similar, but not linked through the center, only if they were altered alike.
+Pairs from different cells are counted in the short lists. All pairs that may reach the threshold
+are tried, unless they are in one component already, so no group is parted.
 
 Words are lower-cased (A-Z) runs of anything but ASCII white space. A text of one to four
 words is one shingle. A null or empty text has none and links with nothing. Repeated
@@ -43,8 +44,6 @@ COUNTED_BYTES = 32 << 20
 SKETCH_WORDS = 8
 
 _BUCKET_BITS, _SLICE_BITS, _KEY_BITS = 24, 16, 58
-#: Numbers whose bits turn the order of components, one for each round of trials.
-_ORDERS = (0, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -195,6 +194,13 @@ def _sorted_sets(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
+def _apart(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The shingles that only one of two sorted sets holds, as a list for each pair."""
+    out = [np.setxor1d(*(np.frombuffer(side.as_buffer(), np.uint64) for side in pair), assume_unique=True) for pair in zip(a, b)]
+    edges = np.cumsum([0] + [len(values) for values in out], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(out or [np.zeros(0, np.uint64)]).view(np.int64)))
+
+
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether sorted sets reach the threshold, by a binary search for the shingles of the smaller one."""
     out = []
@@ -210,7 +216,7 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _near_enough(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _near_enough(pairs: DataFrame, sketches: DataFrame, part: int = 9) -> DataFrame:
     """The pairs (a, b) but for those whose sketches show that too many shingles are in one set only.
 
     Every bit in which two sketches differ stands for at least one such shingle, and similar sets have
@@ -218,62 +224,115 @@ def _near_enough(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     a, b = (sketches.select(F.col("node").alias(side), F.struct("n_shingles", "sketch").alias(f"of_{side}")) for side in "ab")
     differing = sum(F.bit_count(F.col("of_a.sketch")[i].bitwiseXOR(F.col("of_b.sketch")[i])) for i in range(SKETCH_WORDS))
-    return pairs.join(a, "a").join(b, "b").where(9 * differing <= F.col("of_a.n_shingles") + F.col("of_b.n_shingles")).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(part * differing <= F.col("of_a.n_shingles") + F.col("of_b.n_shingles")).select(*pairs.columns)
 
 
-def _links(pairs: DataFrame, members: DataFrame, sketches: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the pairs of nodes (a, b) whose sets are similar enough."""
-    pairs = write_job_table(_near_enough(pairs, sketches), "shingle-pairs")
+def _with_sets(pairs: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs of nodes (a, b) with their sorted sets."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     one_row = write_job_table(wanted.join(members, "node").groupBy("node").agg(F.min("row_key").alias("row_key")).select("row_key"), "shingle-rows")
     sets = rows.join(one_row, "row_key").select(F.arrow_udf(_sorted_sets, "struct<node: bigint, shingles: binary>")("text").alias("set")).select("set.*")
     sets = write_job_table(sets.dropDuplicates(["node"]), "shingle-sets")
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(b, "b").join(a, "a")
+    return pairs.join(b, "b").join(a, "a")
+
+
+def _links(pairs: DataFrame, members: DataFrame, sketches: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of the pairs of nodes (a, b) whose sets are similar enough."""
+    both = _with_sets(write_job_table(_near_enough(pairs, sketches), "shingle-pairs"), members, rows)
     return write_job_table(both.where(F.arrow_udf(_similar, "boolean")("of_a", "of_b")).select("a", "b"), "shingle-links")
 
 
-def _may_link(a: Column, b: Column, times: Column) -> Column:
-    """Whether sets of these sizes can be similar enough when they meet in so many short lists."""
-    needed = F.ceil(4 * (a + b) / 9) - F.ceil(4 * F.greatest(a, b) / 5) + 1
-    return (10 * F.least(a, b) >= 8 * F.greatest(a, b)) & (times >= needed)
+def _sizes_fit(a: Column, b: Column) -> Column:
+    return 10 * F.least(a, b) >= 8 * F.greatest(a, b)
 
 
-def _in_components(lists: DataFrame, components: DataFrame | None) -> DataFrame:
-    """The lists with the component of each node; a node without links is one of its own."""
-    if components is None:
-        return lists.withColumn("component", F.col("node"))
-    return lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _short(size: Column) -> Column:
+    """In how many short lists a set of this size stands."""
+    return size - F.ceil(4 * size / 5) + 1
 
 
-def _trials(lists: DataFrame, turn: int) -> DataFrame:
-    """For every component at most one pair with another: that which meets most often.
+def _centers(lists: DataFrame) -> DataFrame:
+    """Pairs of a node (a) and the center (b) that it is compared with, at most one for each node.
 
-    Partners are the nodes at the ends of a list, where components stand in an order of this
-    turn. So there are a few meetings for each entry and one trial for each component, whatever
-    the length of lists. Only partners that share a quarter of a node's short lists are tried.
+    An original shares more of its rare shingles than altered copies of it do. So each list proposes
+    the node with the smallest share of shingles of its own, and a node takes the best proposal
+    among those that come from a quarter of its lists.
     """
-    place = F.struct(F.col("component").bitwiseXOR(F.lit(turn)).alias("place"), "component", "node")
-    whole = Window.partitionBy("shingle")
-    ended = lists.select("node", "size", "component", F.array(F.min(place).over(whole), F.max(place).over(whole)).alias("ends"))
-    met = ended.select("node", "size", "component", F.explode("ends").alias("end")).where("component != end.component")
-    times = met.groupBy("component", "node", "size", F.col("end.node").alias("end")).agg(F.count("*").alias("times"))
-    often = times.where(4 * F.col("times") >= F.col("size") - F.ceil(4 * F.col("size") / 5) + 1)
-    best = often.groupBy("component").agg(F.max(F.struct(F.col("times") / F.col("size"), "node", "end")).alias("best"))
-    return best.select(F.least("best.node", "best.end").alias("a"), F.greatest("best.node", "best.end").alias("b")).distinct()
+    own = (_short(F.col("size")) - F.col("held")) / F.col("size")
+    first = F.min(F.struct(own.alias("own"), F.col("node").alias("node"), F.col("size").alias("size"))).over(Window.partitionBy("shingle"))
+    times = lists.select("node", "size", "held", first.alias("first")).groupBy("node", "size", "held", "first").agg(F.count("*").alias("times"))
+    often = times.where((4 * F.col("times") >= F.col("held")) & _sizes_fit(F.col("size"), F.col("first.size")))
+    best = often.groupBy("node").agg(F.min("first").alias("first"))
+    return best.select(F.col("node").alias("a"), F.col("first.node").alias("b")).where("a != b")
 
 
-def _across(lists: DataFrame) -> DataFrame:
-    """Pairs from different components that meet in enough short lists to reach the threshold."""
+def _cells(lists: DataFrame, members: DataFrame, sketches: DataFrame, rows: DataFrame) -> DataFrame:
+    """Nodes with their ``center``, both sizes, the shingles ``apart`` that only one of the two holds, and whether that is too ``far`` for a link.
+
+    A node that has more than a third of both sizes apart belongs to no cell.
+    """
+    pairs = write_job_table(_near_enough(_centers(lists), sketches, 3), "shingle-centers")
+    both = _with_sets(pairs, members, rows).withColumn("apart", F.arrow_udf(_apart, "array<bigint>")("of_a", "of_b"))
+    sizes = [(F.octet_length(f"of_{side}") / 8).cast("bigint").alias(name) for side, name in (("a", "size"), ("b", "center_size"))]
+    cells = both.select(F.col("a").alias("node"), F.col("b").alias("center"), *sizes, "apart").withColumn("radius", F.size("apart"))
+    total = F.col("size") + F.col("center_size")
+    return write_job_table(cells.where(3 * F.col("radius") <= total).withColumn("far", 9 * F.col("radius") > total), "shingle-cells")
+
+
+def _in_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows with the component of each node; a node without links is one of its own."""
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _within(cells: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs from one cell and different components that may reach the threshold.
+
+    Two sets differ in the shingles that just one of them has apart from their center. If both
+    have none of these in common and are similar, each is similar to the center as well, and they
+    are in its component already. So a link that is still unknown has a far end, and its ends share
+    about half of what either has apart, or more. One of these shingles is among the rarest of both.
+    """
+    spread = cells.join(cells.where("far").select("center").distinct(), "center", "left_semi")
+    entries = _in_components(spread, components).select("center", "node", "component", "size", "center_size", "radius", "far", F.explode("apart").alias("shingle"))
+    whole, own = Window.partitionBy("center", "shingle"), Window.partitionBy("node")
+    shared = entries.select("*", F.count("*").over(whole).alias("nodes"), F.max("far").over(whole).alias("open")).where("nodes > 1 and open")
+    placed = shared.select("*", F.count("*").over(own).alias("held"), F.row_number().over(own.orderBy("nodes", "shingle")).alias("at")).withColumn("rest", F.col("held") - F.col("at"))
+    # The fewest that a far node shares with any similar one, and that any node shares with a similar far one.
+    of_far = F.ceil((9 * F.col("radius") - F.col("size") - F.col("center_size")) / 10)
+    with_far = F.floor((9 * F.col("radius") - F.col("size") + F.col("center_size")) / 18) + 1
+    placed = write_job_table(placed.select("center", "shingle", "node", "component", "size", "radius", "far", "rest", of_far.alias("of_far"), with_far.alias("with_far")), "shingle-apart")
+    a, b = (placed.where(F.col("rest") + 1 >= F.col(least)).select("center", "shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "radius", "far", "rest")))
+            for side, least in (("a", "of_far"), ("b", "with_far")))
+    enough = 18 * (F.least("rest_a", "rest_b") + 1) >= 9 * (F.col("radius_a") + F.col("radius_b")) - F.col("size_a") - F.col("size_b")
+    once = (F.col("node_a") < F.col("node_b")) | ~F.col("far_b")
+    met = a.where("far_a").join(b, ["center", "shingle"]).where(enough & once & (F.col("component_a") != F.col("component_b")) & _sizes_fit(F.col("size_a"), F.col("size_b")))
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _across(lists: DataFrame, cells: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs from different cells and components that meet in enough short lists to reach the threshold.
+
+    A meeting counts only if enough others can follow it in the lists of both. Of two nodes from
+    different cells one at least is away from the cell that most of a list belongs to, so a list
+    costs its length for each such node, however many copies are at home in it.
+    """
+    placed = _in_components(lists, components).join(cells.select("node", "center"), "node", "left").withColumn("cell", F.coalesce("center", "node"))
     whole = Window.partitionBy("shingle")
-    ends = lists.select("*", F.min("component").over(whole).alias("x"), F.max("component").over(whole).alias("y"))
-    open_lists = write_job_table(ends.where("x != y").drop("x", "y"), "shingle-open-lists")
-    a, b = (open_lists.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component"))) for side in "ab")
-    smaller_first = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("node_a") < F.col("node_b")))
-    met = a.join(b, "shingle").where(smaller_first & (F.col("component_a") != F.col("component_b")) & (10 * F.col("size_a") >= 8 * F.col("size_b")))
-    times = met.groupBy("node_a", "node_b", "size_a", "size_b").agg(F.count("*").alias("times"))
-    return times.where(_may_link(F.col("size_a"), F.col("size_b"), F.col("times"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    ends = [end(c).over(whole).alias(f"{name}_{c}") for c in ("component", "cell") for name, end in (("low", F.min), ("high", F.max))]
+    mixed = placed.select("*", *ends, F.mode("cell").over(whole).alias("most")).where("low_component != high_component and low_cell != high_cell")
+    columns = ["node", "size", "rest", "component", "cell", "home"]
+    open_lists = write_job_table(mixed.withColumn("home", F.col("cell") == F.col("most")).select("shingle", *columns), "shingle-open-lists")
+    a, b = (open_lists.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
+    size_a, size_b, rest = F.col("size_a"), F.col("size_b"), F.least("rest_a", "rest_b")
+    needed = F.ceil(4 * (size_a + size_b) / 9) - F.ceil(4 * F.greatest(size_a, size_b) / 5) + 1
+    apart = (F.col("component_a") != F.col("component_b")) & (F.col("cell_a") != F.col("cell_b"))
+    once = F.col("home_b") | (F.col("node_a") < F.col("node_b"))
+    met = a.where("not home_a").join(b, "shingle").where(once & apart & _sizes_fit(size_a, size_b) & (rest + 1 >= needed))
+    pairs = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), needed.alias("needed"), rest.alias("rest"))
+    times = pairs.groupBy("a", "b", "needed").agg((F.count("*") + F.min("rest")).alias("most"))
+    return times.where("most >= needed").select("a", "b")
 
 
 def _row_key(doc_id: str, text: str) -> Column:
@@ -293,15 +352,16 @@ def _placed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     # A list of one node links nothing; copies of a text are one node.
     whole = Window.partitionBy("shingle")
     held = entries.select("*", F.min("node").over(whole).alias("low"), F.max("node").over(whole).alias("high"), F.lag("node").over(whole.orderBy("node")).alias("before"))
-    lists = write_job_table(held.where("low < high and (before is null or before != node)").select("shingle", "node", "size"), "shingle-lists")
-
-    links, components = None, None
-    for turn in _ORDERS:
-        found = _links(_trials(_in_components(lists, components), turn), members, sketches, rows)
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-    far = _links(_across(_in_components(lists, components)), members, sketches, rows)
-    components = connected_components(links.unionByName(far))
+    shared = held.where("low < high and (before is null or before != node)").select("shingle", "node", "size")
+    own = Window.partitionBy("node")
+    counted = shared.select("*", F.count("*").over(own).alias("held"), F.row_number().over(own.orderBy("shingle")).alias("at"))
+    lists = write_job_table(counted.select("shingle", "node", "size", "held", (F.col("held") - F.col("at")).alias("rest")), "shingle-lists")
+
+    cells = _cells(lists, members, sketches, rows)
+    near = cells.where("not far").select(F.col("node").alias("a"), F.col("center").alias("b"))
+    components = connected_components(near)
+    pairs = _within(cells, components).unionByName(_across(lists, cells, components))
+    components = connected_components(near.unionByName(_links(pairs, members, sketches, rows)))
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return write_job_table(placed, "shingle-components")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barlake.llm import decontaminate, hidden_markov, mixing, pii, shingle_join, tokens, toxicity
+from barlake.plans.sinks import write_job_table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int, end string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,8 +60,8 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(documents, texts, empty):
-    sets = {i: shingles(t) for i, t in texts.items()}
+def linked_groups(sets: dict[int, set]) -> dict[int, int]:
+    """For each id the smallest one that it reaches by links, from a comparison of all pairs."""
     parent = {i: i for i in sets}
 
     def find(i: int) -> int:
@@ -72,18 +73,56 @@ def test_near_duplicates_equal_brute_force(documents, texts, empty):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             parent[high] = low
+    return {i: find(i) for i in sets}
+
+
+def test_near_duplicates_equal_brute_force(documents, texts, empty):
+    sets = {i: shingles(t) for i, t in texts.items()}
+    groups = linked_groups(sets)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(documents).collect()}
-    assert found == {i: (len(s), find(i)) for i, s in sets.items()}
+    assert found == {i: (len(s), groups[i]) for i, s in sets.items()}
     assert len({c for _, c in found.values()}) < len(found) - 10
     assert shingle_join.near_duplicates(empty).count() == 0
 
     kept = shingle_join.keep_one_each(documents.unionByName(documents.limit(3)))
     assert kept.columns == documents.columns
-    worded = {find(i) for i, s in sets.items() if s}
+    worded = {groups[i] for i, s in sets.items() if s}
     assert {r.doc_id for r in kept.collect()} >= worded
     assert kept.where("text is not null and trim(text) != ''").count() >= len(worded)
 
 
+def test_altered_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(4)
+
+    def altered(words: list[str], times: int) -> list[str]:
+        words = list(words)
+        for _ in range(times):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice(([f"x{rng.random()}"], [f"y{rng.randrange(3)}"], []))
+        return words
+
+    original = [f"w{i}" for i in range(120)]
+    copies = [altered(original, rng.randint(1, 6)) for _ in range(400)]
+    for parent in copies[:40]:  # copies of copies, some too far from the original to link with it
+        copies += [altered(parent, rng.randint(1, 3)) for _ in range(3)]
+    texts = dict(enumerate(" ".join(words) for words in copies))
+    tried = []
+
+    def counted(df, job, *order):
+        table = write_job_table(df, job, *order)
+        if set(table.columns) == {"a", "b"} and job != "shingle-links":
+            tried.append(table.count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "write_job_table", counted)
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    groups = linked_groups({i: shingles(t) for i, t in texts.items()})
+    assert found == groups
+    sizes = sorted(Counter(groups.values()).values())
+    assert sizes[-1] > 150 and sizes[-2] > 1 and sizes.count(1) > 50
+    assert sum(tried) < 10 * len(texts)
+
+
 def test_different_texts_stay_whatever_their_ids(spark):
     rng = random.Random(8)
     a, b, c, d, e = (" ".join(sentence(rng, 40)) for _ in range(5))
