feed_revisions: reduce each version of a bar to one row before bars are compared

Symptom: Finding revised bars shuffled 328 MB for a feed of 0.08 GB.
Evidence: Two distinct counts in one aggregation made Spark copy every delivery three times over: 1,554,566 rows became 4,459,911, which took 166 MB of the shuffle.
Fix: Deliveries are first grouped by bar and values, then by bar. Versions are then a plain count, and a restated adjusted close shows in the smallest and largest one.
Effect: at 1 GB of input CPU 627 -> 541 s, shuffle 3.45 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 2986 -> 2115 s, shuffle 21.92 -> 15.66 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.32 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 680 -> 477 s, shuffle 3.21 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -54,13 +54,18 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
 def feed_revisions(feed: DataFrame) -> DataFrame:
     """Bars delivered with at least two distinct value tuples, with first and last delivery."""
     rows = distinct_landings(feed).where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    agg = rows.groupBy("ticker", "date").agg(
-        F.count_distinct(values).alias("versions"),
+    # Each version of a bar becomes one row first. Two distinct counts side by side would shuffle every row three times over.
+    versions = rows.groupBy("ticker", "date", *VALUE_COLUMNS).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min(F.struct("seq", "close")).alias("_first"),
         F.max(F.struct("seq", "close")).alias("_last"),
-        F.count_distinct("adj_close").alias("_adj"),
+    )
+    agg = versions.groupBy("ticker", "date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("deliveries").alias("deliveries"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        (F.min("adj_close") != F.max("adj_close")).alias("_restated"),
     )
     return agg.where(F.col("versions") >= 2).select(
         "ticker",
@@ -71,7 +76,7 @@ def feed_revisions(feed: DataFrame) -> DataFrame:
         F.col("_last.seq").alias("last_seq"),
         F.col("_first.close").alias("first_close"),
         F.col("_last.close").alias("last_close"),
-        (F.col("_adj") >= 2).alias("adj_restated"),
+        F.coalesce("_restated", F.lit(False)).alias("adj_restated"),
     )
 
 
